@@ -16,13 +16,14 @@ KEY = ["asset_type", "symbol"]
 PRIVATE = ["_name_ingestion_time", "_name_rank", "_name_coin_id", "_name_datetime"]
 # Which stage row names an asset: the newest arrival; then the best coin rank, the
 # smallest coin id, the newest bar and the smallest name.
-NAME_ORDER = [
-    F.col("_name_ingestion_time").desc_nulls_last(),
-    F.col("_name_rank").asc_nulls_last(),
-    F.col("_name_coin_id").asc_nulls_last(),
-    F.col("_name_datetime").desc_nulls_last(),
-    F.col("name").asc_nulls_last(),
-]
+def name_order() -> list:
+    return [
+        F.col("_name_ingestion_time").desc_nulls_last(),
+        F.col("_name_rank").asc_nulls_last(),
+        F.col("_name_coin_id").asc_nulls_last(),
+        F.col("_name_datetime").desc_nulls_last(),
+        F.col("name").asc_nulls_last(),
+    ]
 
 
 def seen_assets(stage_crypto: DataFrame | None, stage_stock: DataFrame | None) -> DataFrame:
@@ -55,7 +56,7 @@ def seen_assets(stage_crypto: DataFrame | None, stage_stock: DataFrame | None) -
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return first_per_key(rows, KEY, NAME_ORDER)
+    return first_per_key(rows, KEY, name_order())
 
 
 def with_private_columns(dim: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def upsert_asset_dim(current: DataFrame, seen: DataFrame, keep: str = "incoming"
         )
         named = first_per_key(candidates, KEY, [F.col("_prio").asc()]).drop("_prio")
     elif keep == "newest":
-        named = first_per_key(cur.drop("asset_id").unionByName(incoming), KEY, NAME_ORDER)
+        named = first_per_key(cur.drop("asset_id").unionByName(incoming), KEY, name_order())
     else:
         raise ValueError(f"keep must be 'incoming' or 'newest', not {keep!r}")
     with_ids = named.join(cur.select("asset_id", *KEY), KEY, "left")

@@ -23,31 +23,34 @@ PRIVATE = ["_feed", "_ingestion_time", "_rank", "_coin_id"]
 STORED = PUBLIC + PRIVATE + ["snapshot_date"]
 
 # Among coin rows sharing a key: best rank, smallest id, then the largest measures.
-CRYPTO_ROW_ORDER = [
-    F.col("rank").asc_nulls_last(),
-    F.col("id").asc_nulls_last(),
-    F.col("price_usd").desc_nulls_last(),
-    F.col("volume_24h_usd").desc_nulls_last(),
-    F.col("percent_change_24h").desc_nulls_last(),
-]
+def crypto_row_order() -> list:
+    return [
+        F.col("rank").asc_nulls_last(),
+        F.col("id").asc_nulls_last(),
+        F.col("price_usd").desc_nulls_last(),
+        F.col("volume_24h_usd").desc_nulls_last(),
+        F.col("percent_change_24h").desc_nulls_last(),
+    ]
 # Among revisions of one stock bar: latest arrival, then the largest measures.
-STOCK_ROW_ORDER = [
-    F.col("ingestion_time").desc_nulls_last(),
-    F.col("close_price").desc_nulls_last(),
-    F.col("volume").desc_nulls_last(),
-    F.col("volume_usd").desc_nulls_last(),
-    F.col("return_24h").desc_nulls_last(),
-]
+def stock_row_order() -> list:
+    return [
+        F.col("ingestion_time").desc_nulls_last(),
+        F.col("close_price").desc_nulls_last(),
+        F.col("volume").desc_nulls_last(),
+        F.col("volume_usd").desc_nulls_last(),
+        F.col("return_24h").desc_nulls_last(),
+    ]
 # The same choice expressed on stored facts, for merges across loads.
-STORED_ORDER = [
-    F.col("_ingestion_time").desc_nulls_last(),
-    F.col("_rank").asc_nulls_last(),
-    F.col("_coin_id").asc_nulls_last(),
-    F.col("close_price").desc_nulls_last(),
-    F.when(F.col("_feed") == "stock", F.col("volume")).desc_nulls_last(),
-    F.col("volume_usd").desc_nulls_last(),
-    F.col("return_24h").desc_nulls_last(),
-]
+def stored_order() -> list:
+    return [
+        F.col("_ingestion_time").desc_nulls_last(),
+        F.col("_rank").asc_nulls_last(),
+        F.col("_coin_id").asc_nulls_last(),
+        F.col("close_price").desc_nulls_last(),
+        F.when(F.col("_feed") == "stock", F.col("volume")).desc_nulls_last(),
+        F.col("volume_usd").desc_nulls_last(),
+        F.col("return_24h").desc_nulls_last(),
+    ]
 
 
 def fresh(stage: DataFrame, as_of: datetime, lookback: timedelta | None) -> DataFrame:
@@ -68,7 +71,7 @@ def crypto_fact_rows(
 ) -> DataFrame:
     """Fresh coin tickers as facts: price as close, coins traded as volume, percent as fraction."""
     rows = fresh(stage, as_of, lookback).join(_ids(dim, "crypto"), "symbol")
-    best = first_per_key(rows, ["asset_id", "ingestion_time"], CRYPTO_ROW_ORDER)
+    best = first_per_key(rows, ["asset_id", "ingestion_time"], crypto_row_order())
     return best.select(
         F.col("asset_id").cast("long"),
         F.col("ingestion_time").alias("snapshot_ts"),
@@ -88,7 +91,7 @@ def stock_fact_rows(
 ) -> DataFrame:
     """Fresh stock bars as facts, keeping the latest-arrived revision of each bar."""
     rows = fresh(stage, as_of, lookback).join(_ids(dim, "stock"), "symbol")
-    best = first_per_key(rows, ["asset_id", "datetime"], STOCK_ROW_ORDER)
+    best = first_per_key(rows, ["asset_id", "datetime"], stock_row_order())
     return best.select(
         F.col("asset_id").cast("long"),
         F.col("datetime").alias("snapshot_ts"),
@@ -121,7 +124,7 @@ def merge_facts(existing: DataFrame, incoming: DataFrame, keep: str = "incoming"
     if keep == "incoming":
         return old.join(inc.select(*KEY), KEY, "left_anti").unionByName(inc)
     if keep == "newest":
-        return first_per_key(old.unionByName(inc), KEY, STORED_ORDER)
+        return first_per_key(old.unionByName(inc), KEY, stored_order())
     raise ValueError(f"keep must be 'incoming' or 'newest', not {keep!r}")
 
 

@@ -9,7 +9,8 @@ from marketlens.config import DEFAULT_TOP_N
 from marketlens.operators.keyed import first_per_key
 
 # When a symbol repeats, the largest market cap wins, then the smallest display name.
-LISTING_ORDER = [F.col("marketcap").desc_nulls_last(), F.col("name").asc_nulls_last()]
+def listing_order() -> list:
+    return [F.col("marketcap").desc_nulls_last(), F.col("name").asc_nulls_last()]
 
 
 def project_universe(raw: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def project_universe(raw: DataFrame) -> DataFrame:
 def load_universe(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(universe, quarantine): one row per exact non-NULL symbol, and the rows without one."""
     listed = project_universe(raw.filter(F.col("symbol").isNotNull()))
-    universe = first_per_key(listed, ["symbol"], LISTING_ORDER)
+    universe = first_per_key(listed, ["symbol"], listing_order())
     quarantine = raw.filter(F.col("symbol").isNull())
     return universe, quarantine
 

@@ -217,7 +217,7 @@ class Warehouse:
         c_rows = facts.crypto_fact_rows(in_runs(stage_c), dim, end, None)
         s_in = in_runs(stage_s).join(
             dim.filter(F.col("asset_type") == "stock").select("asset_id", "symbol"), "symbol")
-        s_best = first_per_key(s_in, ["asset_id", "datetime"], [F.col("_run").desc()] + facts.STOCK_ROW_ORDER)
+        s_best = first_per_key(s_in, ["asset_id", "datetime"], [F.col("_run").desc()] + facts.stock_row_order())
         s_rows = facts.stock_fact_rows(s_best.drop("asset_id", "_run"), dim, end, None)
         incoming = facts.with_snapshot_date(c_rows.unionByName(s_rows))
         self.upsert_facts(incoming, "incoming")
