@@ -35,25 +35,44 @@ def top_per_key(
     return df.withColumn(position, F.row_number().over(w)).filter(F.col(position) <= n)
 
 
+_SMALL: dict[tuple, bool] = {}
+
+
+def forget_sizes() -> None:
+    """Drops remembered size checks; called whenever a stored table is rewritten."""
+    _SMALL.clear()
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether `df` has at most `max_rows` rows. Reads at most max_rows + 1 rows, and
+    remembers the answer per plan until a stored table changes."""
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _SMALL:
+        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _SMALL[key]
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Marks `df` for broadcast when it has at most `max_rows` rows; otherwise leaves it to shuffle.
 
-    The check reads at most `max_rows + 1` rows, so its cost is bounded. Use it on stored
-    or already-reduced inputs, such as the dimension.
+    Use it on stored or already-reduced inputs, such as the dimension.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
-def number_rows(df: DataFrame, order: Sequence[str], column: str, start: Column | int = 0) -> DataFrame:
-    """Adds `column` = start + 1, start + 2, ... in `order`, computed in parallel.
+def number_rows(df: DataFrame, order: Sequence[str], column: str, start: Column | int = 0,
+                small_rows: int = 100_000) -> DataFrame:
+    """Adds `column` = start + 1, start + 2, ... in `order`.
 
-    The rows are range-partitioned and sorted, each task numbers its own rows, and the
-    per-partition counts (one row per partition) give each partition its offset. The
-    sorted rows are checkpointed first so that both passes see the same partitions.
+    Up to `small_rows` rows are numbered by one ordered window (a checked, bounded size).
+    Beyond that the rows are range-partitioned and sorted, each task numbers its own rows,
+    and the per-partition counts (one row per partition) give each partition its offset;
+    the sorted rows are checkpointed first so that both passes see the same partitions.
     """
     start_col = F.lit(start) if isinstance(start, int) else start
+    if is_small(df, small_rows):
+        w = Window.orderBy(*order)
+        return df.withColumn(column, (start_col + F.row_number().over(w)).cast("long"))
     sorted_rows = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())

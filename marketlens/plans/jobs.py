@@ -26,7 +26,6 @@ from marketlens.config import (
 from marketlens.operators import catalog, ingest, latest, movers, panels, quality
 from marketlens.operators import series, snapshots, universe
 from marketlens.operators import facts as fact_ops
-from marketlens.operators.daily import daily_price_fact as daily_of, facts_as_of
 from marketlens.plans.refresh import refresh_snapshots
 from marketlens.plans.warehouse import Warehouse
 from marketlens.sources import records
@@ -59,11 +58,7 @@ def staged_warehouse(spark: SparkSession, folder: str,
 def loaded_warehouse(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> Warehouse:
     """The staged warehouse after a backfill intraday load of every stage row."""
     def build() -> Warehouse:
-        wh = Warehouse(spark, storage.new_root(spark, "warehouse"))
-        base = staged_warehouse(spark, folder)
-        for feed in ("crypto", "stock"):
-            wh.append_stage(feed, base.stage(feed), DEFAULT_LOAD_TIME, "initial")
-        wh.seed_dim(base.dim())
+        wh = staged_warehouse(spark, folder)
         wh.load_intraday(as_of, None)
         wh.register_views()
         return wh
@@ -174,10 +169,8 @@ def intraday_load_incremental(spark: SparkSession, folder: str,
                               step: timedelta = DEFAULT_LOOKBACK) -> DataFrame:
     """The fact table left by a ten-minute load run every ten minutes across the span."""
     base = staged_warehouse(spark, folder)
-    wh = Warehouse(spark, storage.new_root(spark, "replay"))
-    for feed in ("crypto", "stock"):
-        wh.append_stage(feed, base.stage(feed), DEFAULT_LOAD_TIME, "initial")
-    wh.seed_dim(base.dim())
+    wh = Warehouse(spark, storage.new_root(spark, "replay"), stage_from=base)
+    wh.seed_dim(read_input(spark, folder, "warehouse_assets"))
     wh.replay_loads(SPAN_START, DEFAULT_LOAD_TIME, step)
     return _by_natural_key(wh.dim(), wh.facts())
 
@@ -289,7 +282,7 @@ def indexed_comparison_all(spark: SparkSession, folder: str) -> DataFrame:
 # Movers ------------------------------------------------------------------------------------
 def daily_as_of(wh: Warehouse, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Daily closes built only from facts at or before as_of."""
-    return daily_of(facts_as_of(wh.facts(), as_of))
+    return wh.daily_as_of(as_of)
 
 
 def _movers(spark, folder, scope, by="abs", n=DEFAULT_TOP_N, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -332,7 +325,7 @@ def asset_volatility(spark: SparkSession, folder: str, date_from: date = date(20
                      date_to: date = date(2026, 11, 30)) -> DataFrame:
     """Sample deviation of each asset's daily returns over the 30 days before as_of."""
     wh = loaded_warehouse(spark, folder)
-    return movers.asset_volatility(daily_of(wh.facts()), wh.dim(), date_from, date_to)
+    return movers.asset_volatility(wh.daily_stored(), wh.dim(), date_from, date_to)
 
 
 def scoped_movers(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -381,13 +374,15 @@ def market_bias_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_panels(spark: SparkSession, folder: str) -> DataFrame:
     """All nine dashboard panels from one stored computation of the three mover scopes."""
-    stored = refresh_snapshots(loaded_warehouse(spark, folder), DEFAULT_AS_OF, DEFAULT_TOP_N)
+    wh = loaded_warehouse(spark, folder)
+    stored = refresh_snapshots(wh, DEFAULT_AS_OF, DEFAULT_TOP_N, wh.daily_as_of(DEFAULT_AS_OF))
     return panels.dashboard_panels(stored)
 
 
 def snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The five served results recomputed and stored; the three movers scopes read back."""
-    return refresh_snapshots(loaded_warehouse(spark, folder), DEFAULT_AS_OF, DEFAULT_TOP_N)
+    wh = loaded_warehouse(spark, folder)
+    return refresh_snapshots(wh, DEFAULT_AS_OF, DEFAULT_TOP_N, wh.daily_as_of(DEFAULT_AS_OF))
 
 
 # Universe and vendor downloads ---------------------------------------------------------------
@@ -491,20 +486,24 @@ def stream_stage_stock(spark: SparkSession, folder: str) -> DataFrame:
     return _stream_stage(spark, folder, "stock")
 
 
-def streaming_warehouse(spark: SparkSession, folder: str, **options):
-    """A warehouse loaded by the streaming load from both feed files, seeded with warehouse_assets."""
+def streaming_warehouse(spark: SparkSession, folder: str):
+    """A warehouse loaded by the streaming load from both feed files, seeded with warehouse_assets.
+
+    After every micro-batch the stream also keeps the daily table, each feed's latest poll
+    batch and the five served results current.
+    """
     from marketlens.streaming import run_streaming_load
 
-    label = "-".join(sorted(k for k, v in options.items() if v)) or "plain"
+    options = {"keep_daily": True, "track_latest": True, "refresh": True}
 
     def build():
-        wh = Warehouse(spark, storage.new_root(spark, f"stream-load-{label}"))
+        wh = Warehouse(spark, storage.new_root(spark, "stream-load"))
         wh.seed_dim(read_input(spark, folder, "warehouse_assets"))
         handler = run_streaming_load(wh, _feed_path(folder, "crypto"), _feed_path(folder, "stock"),
                                      wh.path("_checkpoints", "load"), **options)
         wh.stream_handler = handler
         return wh
-    return _memo(spark, folder, f"stream-{label}", build)
+    return _memo(spark, folder, "stream", build)
 
 
 def intraday_load_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -515,7 +514,7 @@ def intraday_load_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_price_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The daily closes kept current by the streaming load, by natural key."""
-    wh = streaming_warehouse(spark, folder, keep_daily=True)
+    wh = streaming_warehouse(spark, folder)
     names = wh.dim().select("asset_id", "asset_type", "symbol")
     return wh.daily_stored().join(names, "asset_id").select(
         "asset_type", "symbol", "price_date", "close_price", "volume", "volume_usd", "return_1d")
@@ -525,13 +524,13 @@ def stream_snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The served top movers as left by refreshing after every micro-batch of the streaming load."""
     from marketlens.plans.refresh import served_movers
 
-    wh = streaming_warehouse(spark, folder, keep_daily=True, refresh=True)
+    wh = streaming_warehouse(spark, folder)
     return served_movers(wh)
 
 
 def stream_latest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's latest poll batch as kept by the streaming load."""
-    wh = streaming_warehouse(spark, folder, track_latest=True)
+    wh = streaming_warehouse(spark, folder)
     handler = wh.stream_handler
     crypto = handler.latest_version("crypto").select(
         F.lit("crypto").alias("feed"), "symbol", "name", "ingestion_time", F.col("price_usd").alias("price"))

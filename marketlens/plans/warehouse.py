@@ -27,7 +27,7 @@ from marketlens import storage
 from marketlens.config import DEFAULT_LOAD_TIME
 from marketlens.operators import dimension, facts
 from marketlens.operators.daily import daily_price_fact
-from marketlens.operators.keyed import first_per_key
+from marketlens.operators.keyed import first_per_key, forget_sizes
 from marketlens.schemas import (
     ASSET_DIM_STORED,
     DAILY_FACT,
@@ -42,9 +42,11 @@ FEEDS = ("crypto", "stock")
 class Warehouse:
     """Tables of one warehouse under `root`. Every method returns lazy DataFrames."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, stage_from: "Warehouse | None" = None):
+        """`stage_from` lets this warehouse read (and append to) another warehouse's stage."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.stage_root = stage_from.stage_root if stage_from is not None else self.root
         # Timestamps as TIMESTAMP_MICROS keep Parquet statistics usable for pushdown.
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
@@ -65,12 +67,13 @@ class Warehouse:
         load_id = load_id or uuid.uuid4().hex
         for kind, rows in (("stage", stage_rows(raw, feed, load_time)),
                            ("quarantine", quarantine_rows(raw, feed))):
-            rows.write.mode("overwrite").parquet(self.path(kind, feed, f"load={load_id}"))
+            rows.write.mode("overwrite").parquet(f"{self.stage_root}/{kind}/{feed}/load={load_id}")
+        forget_sizes()
         return load_id
 
     def _read_loads(self, kind: str, feed: str) -> DataFrame:
         schema = STAGE_SCHEMAS[feed]
-        df = storage.read_or_empty(self.spark, self.path(kind, feed), schema)
+        df = storage.read_or_empty(self.spark, f"{self.stage_root}/{kind}/{feed}", schema)
         return df.select(*[c.name for c in schema.fields])
 
     def stage(self, feed: str) -> DataFrame:
@@ -102,6 +105,7 @@ class Warehouse:
         computed from the stored dimension that is about to be overwritten."""
         stable = dim_stored.select(*[f.name for f in ASSET_DIM_STORED.fields]).checkpoint(eager=True)
         stable.orderBy("asset_type", "symbol").write.mode("overwrite").parquet(self.path("dwh", "asset_dim"))
+        forget_sizes()
 
     def seed_dim(self, assets: DataFrame) -> None:
         """Starts the dimension from an existing asset table (asset_id, asset_type, symbol, name)."""
@@ -129,16 +133,18 @@ class Warehouse:
         The number of dates is bounded by the calendar, not by the data. Returns them.
         """
         rows = incoming.select(*facts.STORED)
+        path = self.path("dwh", "intraday_price_fact")
+        if not storage.exists(self.spark, path):
+            # First load: every date is new, so nothing needs merging.
+            self._write_dated(rows, path, "snapshot_date", ["asset_id", "snapshot_ts"])
+            written = self.facts_stored().select("snapshot_date").distinct()
+            return [r[0] for r in written.collect()]
         if touched is None:
             touched = [r[0] for r in rows.select("snapshot_date").distinct().collect()]
         if not touched:
             return []
-        path = self.path("dwh", "intraday_price_fact")
-        if storage.exists(self.spark, path):
-            existing = self.facts_stored().filter(F.col("snapshot_date").isin(touched))
-            merged = facts.merge_facts(existing, rows, keep).checkpoint(eager=True)
-        else:
-            merged = rows
+        existing = self.facts_stored().filter(F.col("snapshot_date").isin(touched))
+        merged = facts.merge_facts(existing, rows, keep).checkpoint(eager=True)
         self._write_dated(merged, path, "snapshot_date", ["asset_id", "snapshot_ts"])
         return touched
 
@@ -152,10 +158,12 @@ class Warehouse:
             .partitionBy(date_col)
             .parquet(path)
         )
+        forget_sizes()
 
     # Daily table kept by streaming loads -------------------------------------------------
     def daily_stored(self) -> DataFrame:
-        return storage.read_or_empty(self.spark, self.path("dwh", "daily_price_fact"), DAILY_FACT)
+        df = storage.read_or_empty(self.spark, self.path("dwh", "daily_price_fact"), DAILY_FACT)
+        return df.select(*[f.name for f in DAILY_FACT.fields])
 
     def refresh_daily(self, dates: list) -> None:
         """Recomputes the stored daily closes of the given UTC dates from the facts."""
@@ -168,6 +176,7 @@ class Warehouse:
     def publish(self, name: str, scope: str, df: DataFrame) -> None:
         """Replaces the stored result `name`/`scope` entirely; an empty result stays empty."""
         df.write.mode("overwrite").parquet(self.path("served", name, scope))
+        forget_sizes()
 
     def served(self, name: str, scope: str, schema) -> DataFrame:
         return storage.read_or_empty(self.spark, self.path("served", name, scope), schema)
@@ -186,7 +195,10 @@ class Warehouse:
         incoming = facts.with_snapshot_date(
             facts.crypto_fact_rows(stage_c, dim, as_of, lookback).unionByName(
                 facts.stock_fact_rows(stage_s, dim, as_of, lookback)))
-        self.upsert_facts(incoming, keep, self._touched_dates(stage_c, stage_s, as_of, lookback))
+        path = self.path("dwh", "intraday_price_fact")
+        touched = self._touched_dates(stage_c, stage_s, as_of, lookback) if storage.exists(self.spark, path) \
+            else None
+        self.refresh_daily(self.upsert_facts(incoming, keep, touched))
 
     def _touched_dates(self, stage_c, stage_s, as_of, lookback) -> list:
         from marketlens.functions import utc_date
@@ -220,11 +232,25 @@ class Warehouse:
         s_best = first_per_key(s_in, ["asset_id", "datetime"], [F.col("_run").desc()] + facts.stock_row_order())
         s_rows = facts.stock_fact_rows(s_best.drop("asset_id", "_run"), dim, end, None)
         incoming = facts.with_snapshot_date(c_rows.unionByName(s_rows))
-        self.upsert_facts(incoming, "incoming")
+        self.refresh_daily(self.upsert_facts(incoming, "incoming"))
 
     # SQL -------------------------------------------------------------------------------
     def register_views(self) -> None:
         """Makes asset_dim, intraday_price_fact and daily_price_fact queryable by SQL name."""
         self.dim().createOrReplaceTempView("asset_dim")
         self.facts().createOrReplaceTempView("intraday_price_fact")
-        daily_price_fact(self.facts()).createOrReplaceTempView("daily_price_fact")
+        self.daily_stored().createOrReplaceTempView("daily_price_fact")
+
+    def daily_as_of(self, as_of: datetime) -> DataFrame:
+        """Daily closes built only from facts at or before as_of.
+
+        Stored days before as_of's UTC date are used as they are; that date itself is
+        rebuilt from its facts at or before as_of.
+        """
+        from marketlens.operators.daily import facts_as_of
+
+        day = as_of.date()
+        before = self.daily_stored().filter(F.col("price_date") < F.lit(day))
+        today = daily_price_fact(
+            facts_as_of(self.facts(), as_of).filter(F.col("snapshot_date") == F.lit(day)))
+        return before.unionByName(today)

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from marketlens import storage
 from marketlens.config import DEFAULT_AS_OF, DEFAULT_LOAD_TIME, DEFAULT_TOP_N
 from marketlens.operators import dimension, facts
-from marketlens.operators.daily import daily_price_fact, facts_as_of
 from marketlens.plans.refresh import refresh_snapshots
 from marketlens.sources.stage import STAGE_SCHEMAS
 from marketlens.streaming.feeds import feed_stream, stream_tag
@@ -46,7 +45,7 @@ class StreamingLoad:
 
     def __init__(self, wh, checkpoint: str, as_of: datetime = DEFAULT_AS_OF,
                  load_time: datetime = DEFAULT_LOAD_TIME, n: int = DEFAULT_TOP_N,
-                 keep_daily: bool = False, track_latest: bool = False, refresh: bool = False):
+                 keep_daily: bool = True, track_latest: bool = False, refresh: bool = False):
         self.wh = wh
         self.as_of = as_of
         self.load_time = load_time
@@ -79,19 +78,11 @@ class StreamingLoad:
             for feed, stage in (("crypto", stage_c), ("stock", stage_s)):
                 self.update_latest(feed, stage, batch_id)
         if self.refresh:
-            refresh_snapshots(wh, self.as_of, self.n, self.daily_as_of() if self.keep_daily else None)
+            refresh_snapshots(wh, self.as_of, self.n, wh.daily_as_of(self.as_of) if self.keep_daily else None)
 
     def stage_load(self, feed: str, load_id: str) -> DataFrame:
         schema = STAGE_SCHEMAS[feed]
-        return storage.read_or_empty(self.wh.spark, self.wh.path("stage", feed, f"load={load_id}"), schema)
-
-    def daily_as_of(self) -> DataFrame:
-        """Daily closes at as_of: stored days before as_of's date, that day rebuilt from facts."""
-        day = self.as_of.date()
-        before = self.wh.daily_stored().filter(F.col("price_date") < F.lit(day))
-        today = daily_price_fact(facts_as_of(self.wh.facts(), self.as_of).filter(
-            F.col("snapshot_date") == F.lit(day)))
-        return before.unionByName(today)
+        return storage.read_or_empty(self.wh.spark, f"{self.wh.stage_root}/stage/{feed}/load={load_id}", schema)
 
     # Latest poll batch, one version per micro-batch ------------------------------------
     def _versions(self, feed: str) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT_AS_OF
 from marketlens.operators import facts as fact_ops
+from marketlens.operators.daily import daily_price_fact
 from marketlens.plans import jobs
 from marketlens.plans.warehouse import Warehouse
 from marketlens.schemas import STOCK_OHLCV, WAREHOUSE_ASSETS
@@ -106,7 +107,7 @@ def test_streaming_load_equals_batch_after_restart(spark, small):
     assert by_key(wh) == by_key(batch)
     stored_daily = wh.daily_stored().join(wh.dim(), "asset_id").select(
         "asset_type", "symbol", "price_date", "close_price", "return_1d")
-    batch_daily = jobs.daily_of(batch.facts()).join(batch.dim(), "asset_id").select(
+    batch_daily = daily_price_fact(batch.facts()).join(batch.dim(), "asset_id").select(
         "asset_type", "symbol", "price_date", "close_price", "return_1d")
     assert spark_rows(stored_daily) == spark_rows(batch_daily)
     # Running again with nothing new changes nothing.
