@@ -20,7 +20,8 @@ KEY = ["asset_id", "snapshot_ts"]
 MEASURES = ["close_price", "volume", "volume_usd", "return_24h"]
 PUBLIC = KEY + MEASURES
 PRIVATE = ["_feed", "_ingestion_time", "_rank", "_coin_id"]
-STORED = PUBLIC + PRIVATE + ["snapshot_date"]
+PARTITIONS = ["snapshot_date", "asset_bucket"]
+STORED = PUBLIC + PRIVATE + PARTITIONS
 
 # Among coin rows sharing a key: best rank, smallest id, then the largest measures.
 def crypto_row_order() -> list:
@@ -106,9 +107,15 @@ def stock_fact_rows(
     )
 
 
-def with_snapshot_date(facts: DataFrame) -> DataFrame:
-    """Adds the UTC date partition column."""
-    return facts.withColumn("snapshot_date", utc_date("snapshot_ts"))
+def asset_bucket(asset_id, buckets: int):
+    """The storage bucket of an asset: a stable hash of its id modulo `buckets`."""
+    return F.pmod(F.xxhash64(F.col(asset_id) if isinstance(asset_id, str) else asset_id), F.lit(buckets)).cast("int")
+
+
+def with_partitions(facts: DataFrame, buckets: int) -> DataFrame:
+    """Adds the storage partition columns: the UTC date and the asset bucket."""
+    return facts.withColumns({"snapshot_date": utc_date("snapshot_ts"),
+                              "asset_bucket": asset_bucket("asset_id", buckets)})
 
 
 def merge_facts(existing: DataFrame, incoming: DataFrame, keep: str = "incoming") -> DataFrame:

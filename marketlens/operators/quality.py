@@ -74,10 +74,14 @@ def constraint_violations(
     return out
 
 
+def orphan_facts(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """Facts whose asset_id is not in the dimension."""
+    return facts.join(dim.select("asset_id"), "asset_id", "left_anti")
+
+
 def warehouse_integrity(dim: DataFrame, facts: DataFrame) -> DataFrame:
     """Six rows: dimension keys and type check, fact key uniqueness and nulls, orphan facts."""
-    orphans = facts.join(dim.select("asset_id"), "asset_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("violations"))
+    orphans = orphan_facts(facts, dim).agg(F.count(F.lit(1)).alias("violations"))
     key_nulls = facts.agg(
         _count_if(F.col("asset_id").isNull() | F.col("snapshot_ts").isNull()).alias("violations"))
     return _rows(dim, "asset_dim", [

@@ -6,13 +6,16 @@ Layout under one root folder:
     quarantine/<feed>/load=<id>/   rows that broke a NOT NULL rule, as received
     config/stock_universe/         one row per symbol
     dwh/asset_dim/                 asset dimension, with the ordering keys of its names
-    dwh/intraday_price_fact/       facts partitioned by snapshot_date (UTC)
-    dwh/daily_price_fact/          daily closes partitioned by price_date (kept by streams)
+    dwh/intraday_price_fact/       facts partitioned by snapshot_date (UTC) and asset_bucket
+    dwh/daily_price_fact/          daily closes partitioned by price_date and asset_bucket
     served/<name>/<scope>/         stored results, replaced as a whole
 
 Appends are keyed by a load id, so writing the same load again replaces it instead of
 adding rows. The intraday load writes the dimension first and then only the fact
-partitions whose dates it touches; a rerun with the same input leaves the table as it was.
+partitions it touches, one (date, asset bucket) pair each, so a late bar rewrites a slice
+of its day rather than the whole day; a rerun with the same input leaves the table as it
+was. The bucket count is fixed for the life of a table; it comes from the session setting
+`spark.marketlens.factBuckets` (default 1) unless given.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from marketlens.operators.keyed import first_per_key, forget_sizes
 from marketlens.schemas import (
     ASSET_DIM_STORED,
     DAILY_FACT,
+    DAILY_FACT_STORED,
     INTRADAY_FACT_STORED,
     STOCK_UNIVERSE,
 )
@@ -42,10 +46,12 @@ FEEDS = ("crypto", "stock")
 class Warehouse:
     """Tables of one warehouse under `root`. Every method returns lazy DataFrames."""
 
-    def __init__(self, spark: SparkSession, root: str, stage_from: "Warehouse | None" = None):
+    def __init__(self, spark: SparkSession, root: str, stage_from: "Warehouse | None" = None,
+                 buckets: int | None = None):
         """`stage_from` lets this warehouse read (and append to) another warehouse's stage."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets or int(spark.conf.get("spark.marketlens.factBuckets", "1"))
         self.stage_root = stage_from.stage_root if stage_from is not None else self.root
         # Timestamps as TIMESTAMP_MICROS keep Parquet statistics usable for pushdown.
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
@@ -125,51 +131,66 @@ class Warehouse:
         """Intraday facts with their snapshot_date partition column (public measures only)."""
         return self.facts_stored().select(*facts.PUBLIC, "snapshot_date")
 
-    def upsert_facts(self, incoming: DataFrame, keep: str = "incoming",
-                     touched: list | None = None) -> list:
-        """Merges incoming stored-form facts into the touched date partitions.
+    def with_partitions(self, fact_rows: DataFrame) -> DataFrame:
+        """Fact rows with this table's partition columns."""
+        return facts.with_partitions(fact_rows, self.buckets)
 
-        `touched` lists the UTC dates the incoming rows fall on (computed when omitted).
-        The number of dates is bounded by the calendar, not by the data. Returns them.
+    def _pairs(self, df: DataFrame, date_col: str) -> list[tuple]:
+        # Bounded by days times buckets, not by rows.
+        return [(r[0], r[1]) for r in df.select(date_col, "asset_bucket").distinct().collect()]
+
+    def _restrict(self, df: DataFrame, date_col: str, pairs: list[tuple]) -> DataFrame:
+        """Rows of the given (date, bucket) partitions, pruned by date and then matched exactly."""
+        wanted = self.spark.createDataFrame(pairs, f"{date_col} date, asset_bucket int")
+        dates = sorted({d for d, _ in pairs})
+        return df.filter(F.col(date_col).isin(dates)).join(
+            F.broadcast(wanted), [date_col, "asset_bucket"], "left_semi")
+
+    def upsert_facts(self, incoming: DataFrame, keep: str = "incoming") -> list[tuple]:
+        """Merges incoming stored-form facts into the (date, bucket) partitions they touch.
+
+        Returns the touched pairs.
         """
         rows = incoming.select(*facts.STORED)
         path = self.path("dwh", "intraday_price_fact")
         if not storage.exists(self.spark, path):
-            # First load: every date is new, so nothing needs merging.
+            # First load: every partition is new, so nothing needs merging.
             self._write_dated(rows, path, "snapshot_date", ["asset_id", "snapshot_ts"])
-            written = self.facts_stored().select("snapshot_date").distinct()
-            return [r[0] for r in written.collect()]
-        if touched is None:
-            touched = [r[0] for r in rows.select("snapshot_date").distinct().collect()]
+            return self._pairs(self.facts_stored(), "snapshot_date")
+        rows = rows.checkpoint(eager=True)
+        touched = self._pairs(rows, "snapshot_date")
         if not touched:
             return []
-        existing = self.facts_stored().filter(F.col("snapshot_date").isin(touched))
+        existing = self._restrict(self.facts_stored(), "snapshot_date", touched)
         merged = facts.merge_facts(existing, rows, keep).checkpoint(eager=True)
         self._write_dated(merged, path, "snapshot_date", ["asset_id", "snapshot_ts"])
         return touched
 
     def _write_dated(self, df: DataFrame, path: str, date_col: str, order: list[str]) -> None:
-        # Range partitioning keeps each date in a few tasks, so files stay few and large.
+        # Range partitioning on (date, bucket, asset, time) keeps each partition in a few
+        # tasks, so files stay few and large, and splits a hot asset's day across tasks.
+        keys = [date_col, "asset_bucket", *order]
         (
-            df.repartitionByRange(F.col(date_col), F.col(order[0]))
-            .sortWithinPartitions(date_col, *order)
+            df.repartitionByRange(*[F.col(k) for k in keys])
+            .sortWithinPartitions(*keys)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(date_col)
+            .partitionBy(date_col, "asset_bucket")
             .parquet(path)
         )
         forget_sizes()
 
     # Daily table kept by streaming loads -------------------------------------------------
     def daily_stored(self) -> DataFrame:
-        df = storage.read_or_empty(self.spark, self.path("dwh", "daily_price_fact"), DAILY_FACT)
+        df = storage.read_or_empty(self.spark, self.path("dwh", "daily_price_fact"), DAILY_FACT_STORED)
         return df.select(*[f.name for f in DAILY_FACT.fields])
 
-    def refresh_daily(self, dates: list) -> None:
-        """Recomputes the stored daily closes of the given UTC dates from the facts."""
-        if not dates:
+    def refresh_daily(self, pairs: list[tuple]) -> None:
+        """Recomputes the stored daily closes of the given (date, bucket) partitions."""
+        if not pairs:
             return
-        day = daily_price_fact(self.facts().filter(F.col("snapshot_date").isin(dates)))
+        day = daily_price_fact(self._restrict(self.facts_stored(), "snapshot_date", pairs))
+        day = day.withColumn("asset_bucket", facts.asset_bucket("asset_id", self.buckets))
         self._write_dated(day, self.path("dwh", "daily_price_fact"), "price_date", ["asset_id"])
 
     # Served results --------------------------------------------------------------------
@@ -192,20 +213,10 @@ class Warehouse:
         """
         stage_c, stage_s = self.stage("crypto"), self.stage("stock")
         dim = self.upsert_dim(dimension.seen_assets(stage_c, stage_s), keep)
-        incoming = facts.with_snapshot_date(
+        incoming = self.with_partitions(
             facts.crypto_fact_rows(stage_c, dim, as_of, lookback).unionByName(
                 facts.stock_fact_rows(stage_s, dim, as_of, lookback)))
-        path = self.path("dwh", "intraday_price_fact")
-        touched = self._touched_dates(stage_c, stage_s, as_of, lookback) if storage.exists(self.spark, path) \
-            else None
-        self.refresh_daily(self.upsert_facts(incoming, keep, touched))
-
-    def _touched_dates(self, stage_c, stage_s, as_of, lookback) -> list:
-        from marketlens.functions import utc_date
-
-        dates = facts.fresh(stage_c, as_of, lookback).select(utc_date("ingestion_time").alias("d")).unionByName(
-            facts.fresh(stage_s, as_of, lookback).select(utc_date("datetime").alias("d")))
-        return [r[0] for r in dates.distinct().collect()]
+        self.refresh_daily(self.upsert_facts(incoming, keep))
 
     def replay_loads(self, start: datetime, end: datetime, step: timedelta) -> None:
         """The outcome of running the load every `step` from start + step to `end`.
@@ -231,7 +242,7 @@ class Warehouse:
             dim.filter(F.col("asset_type") == "stock").select("asset_id", "symbol"), "symbol")
         s_best = first_per_key(s_in, ["asset_id", "datetime"], [F.col("_run").desc()] + facts.stock_row_order())
         s_rows = facts.stock_fact_rows(s_best.drop("asset_id", "_run"), dim, end, None)
-        incoming = facts.with_snapshot_date(c_rows.unionByName(s_rows))
+        incoming = self.with_partitions(c_rows.unionByName(s_rows))
         self.refresh_daily(self.upsert_facts(incoming, "incoming"))
 
     # SQL -------------------------------------------------------------------------------

@@ -80,12 +80,16 @@ INTRADAY_FACT = _schema(
 INTRADAY_FACT_STORED = _schema(
     "asset_id bigint, snapshot_ts timestamp, close_price double, volume double, "
     "volume_usd double, return_24h double, _feed string, _ingestion_time timestamp, "
-    "_rank int, _coin_id string, snapshot_date date"
+    "_rank int, _coin_id string, snapshot_date date, asset_bucket int"
 )
 DAILY_FACT = _schema(
     "asset_id bigint, price_date date, close_price double, volume double, "
     "volume_usd double, return_1d double"
 )
+DAILY_FACT_STORED = _schema(
+    "asset_id bigint, price_date date, close_price double, volume double, "
+    "volume_usd double, return_1d double, asset_bucket int"
+)
 
 # Results.
 MOVERS = _schema(

@@ -26,3 +26,12 @@ def unpivot_bars(wide: DataFrame, id_columns: Sequence[str], tickers: Sequence[s
     groups = wide.select(*ids, *[F.col(f"`{t}`").cast(BAR_GROUP).alias(t) for t in names])
     long = groups.unpivot(ids, names, "symbol", "bar")
     return long.filter(F.col("bar").isNotNull()).select(*ids, "symbol", *[F.col(f"bar.{f}") for f in BAR_FIELDS])
+
+
+def read_bars(spark, path: str, day=None) -> DataFrame:
+    """Landed long-form bar downloads, optionally only bars starting on one UTC `day`."""
+    from marketlens.functions import utc_date
+    from marketlens.schemas import STOCK_BARS
+
+    bars = spark.read.schema(STOCK_BARS).parquet(path)
+    return bars if day is None else bars.filter(utc_date("datetime") == F.lit(day))

@@ -68,7 +68,7 @@ class StreamingLoad:
         stage_c = self.stage_load("crypto", load_id)
         stage_s = self.stage_load("stock", load_id)
         dim = wh.upsert_dim(dimension.seen_assets(stage_c, stage_s), "newest")
-        incoming = facts.with_snapshot_date(
+        incoming = wh.with_partitions(
             facts.crypto_fact_rows(stage_c, dim, self.as_of, None).unionByName(
                 facts.stock_fact_rows(stage_s, dim, self.as_of, None)))
         touched = wh.upsert_facts(incoming, "newest")

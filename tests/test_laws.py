@@ -27,8 +27,8 @@ def by_key(wh):
     return spark_rows(jobs._by_natural_key(wh.dim(), wh.facts()))
 
 
-def fresh_wh(spark, label):
-    return Warehouse(spark, tempfile.mkdtemp(prefix=f"{label}-"))
+def fresh_wh(spark, label, buckets=None):
+    return Warehouse(spark, tempfile.mkdtemp(prefix=f"{label}-"), buckets=buckets)
 
 
 def split_files(spark, df, parts, folder):
@@ -91,7 +91,7 @@ def test_streaming_load_equals_batch_after_restart(spark, small):
     s_files = split_files(spark, stock, 5, f"{root}/stock_parts")
     os.makedirs(f"{root}/crypto")
     os.makedirs(f"{root}/stock")
-    wh = fresh_wh(spark, "stream")
+    wh = fresh_wh(spark, "stream", buckets=4)
     wh.seed_dim(assets)
     checkpoint = f"{wh.root}/_checkpoints/load"
     for files, feed in ((c_files[:2], "crypto"), (s_files[:3], "stock")):
@@ -173,3 +173,20 @@ def test_shares_sum_to_one_and_series_start_at_100(spark, data_root):
 def test_fact_rows_keep_private_ordering_columns(small):
     _, _, _, batch = small
     assert set(fact_ops.PRIVATE) <= set(batch.facts_stored().columns)
+
+
+def test_bucketed_reload_rewrites_only_touched_partitions(spark, small):
+    crypto, stock, assets, batch = small
+    wh = fresh_wh(spark, "bucketed", buckets=4)
+    wh.append_stage("crypto", crypto)
+    wh.append_stage("stock", stock)
+    wh.seed_dim(assets)
+    wh.load_intraday(DEFAULT_AS_OF, None)
+    assert by_key(wh) == by_key(batch)
+    late = stock.orderBy("datetime").limit(1).withColumn("ingestion_time", F.lit(DEFAULT_AS_OF))
+    wh.append_stage("stock", late.withColumn("close_price", F.lit(-1.0)), load_id="late")
+    touched = wh.upsert_facts(wh.with_partitions(fact_ops.stock_fact_rows(
+        wh.stage("stock").filter(F.col("close_price") == -1.0), wh.dim(), DEFAULT_AS_OF, None)), "newest")
+    assert len(touched) == 1
+    changed = wh.facts().filter(F.col("close_price") == -1.0).count()
+    assert changed == 1 and wh.facts().count() == batch.facts().count()
