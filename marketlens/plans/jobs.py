@@ -26,7 +26,7 @@ from marketlens.config import (
 from marketlens.operators import catalog, ingest, latest, movers, panels, quality
 from marketlens.operators import series, snapshots, universe
 from marketlens.operators import facts as fact_ops
-from marketlens.plans.refresh import refresh_snapshots
+from marketlens.plans.refresh import refresh_snapshots, served_movers
 from marketlens.plans.warehouse import Warehouse
 from marketlens.sources import records
 from marketlens.sources.tables import read_input
@@ -328,13 +328,17 @@ def asset_volatility(spark: SparkSession, folder: str, date_from: date = date(20
     return movers.asset_volatility(wh.daily_stored(), wh.dim(), date_from, date_to)
 
 
-def scoped_movers(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) -> DataFrame:
-    """The three mover scopes stacked with a `scope` column."""
+def scoped_movers(spark: SparkSession, folder: str) -> DataFrame:
+    """The three mover scopes as stored by the snapshot refresh, which runs once per warehouse.
+
+    The dashboard panels are all served from this one computation.
+    """
     wh = loaded_warehouse(spark, folder)
-    daily, dim = daily_as_of(wh), wh.dim()
-    return panels.scoped_movers(
-        movers.top_movers(daily, dim, "crypto", n), movers.top_movers(daily, dim, "stock", n),
-        movers.top_movers(daily, dim, "all", n))
+    with _LOCK:
+        if not getattr(wh, "movers_served", False):
+            refresh_snapshots(wh, DEFAULT_AS_OF, DEFAULT_TOP_N, wh.daily_as_of(DEFAULT_AS_OF))
+            wh.movers_served = True
+    return served_movers(wh)
 
 
 def movers_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,15 +378,16 @@ def market_bias_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_panels(spark: SparkSession, folder: str) -> DataFrame:
     """All nine dashboard panels from one stored computation of the three mover scopes."""
-    wh = loaded_warehouse(spark, folder)
-    stored = refresh_snapshots(wh, DEFAULT_AS_OF, DEFAULT_TOP_N, wh.daily_as_of(DEFAULT_AS_OF))
-    return panels.dashboard_panels(stored)
+    return panels.dashboard_panels(scoped_movers(spark, folder))
 
 
 def snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The five served results recomputed and stored; the three movers scopes read back."""
     wh = loaded_warehouse(spark, folder)
-    return refresh_snapshots(wh, DEFAULT_AS_OF, DEFAULT_TOP_N, wh.daily_as_of(DEFAULT_AS_OF))
+    with _LOCK:
+        out = refresh_snapshots(wh, DEFAULT_AS_OF, DEFAULT_TOP_N, wh.daily_as_of(DEFAULT_AS_OF))
+        wh.movers_served = True
+    return out
 
 
 # Universe and vendor downloads ---------------------------------------------------------------
@@ -522,8 +527,6 @@ def stream_daily_price_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The served top movers as left by refreshing after every micro-batch of the streaming load."""
-    from marketlens.plans.refresh import served_movers
-
     wh = streaming_warehouse(spark, folder)
     return served_movers(wh)
 
