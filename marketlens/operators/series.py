@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT_AS_OF, DEFAULT_SERIES_SPAN
-from marketlens.functions import parse_symbols
+from marketlens.functions import parse_symbols, utc_date
 from marketlens.operators.catalog import check_asset_type
 from marketlens.operators.keyed import broadcast_if_small
 
@@ -87,11 +87,25 @@ def series_bounds(facts: DataFrame, assets: DataFrame, frm: datetime, to: dateti
 
 
 def fallback_rows(facts: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Facts of the assets whose range moved, within their moved range."""
+    """Facts of the assets whose range moved, within their moved range.
+
+    The moved ranges' overall first and last instants (two values from the per-asset
+    table) prune the fact scan to the dates they span.
+    """
     moved = broadcast_if_small(
         bounds.filter("falls_back").select("asset_id", "range_from", "range_to")
     )
-    return facts.join(moved, "asset_id").filter(
+    # Epoch microseconds and UTC dates, so no value passes through the driver's time zone.
+    lo, hi, lo_day, hi_day = moved.agg(
+        F.unix_micros(F.min("range_from")), F.unix_micros(F.max("range_to")),
+        utc_date(F.min("range_from")), utc_date(F.max("range_to")),
+    ).first()
+    if lo is None:
+        return facts.limit(0).join(moved, "asset_id")
+    scan = facts.filter(F.col("snapshot_ts").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))))
+    if "snapshot_date" in facts.columns:
+        scan = scan.filter(F.col("snapshot_date").between(F.lit(lo_day), F.lit(hi_day)))
+    return scan.join(moved, "asset_id").filter(
         F.col("snapshot_ts").between(F.col("range_from"), F.col("range_to"))
     )
 
