@@ -67,3 +67,29 @@ def stock_snapshot(chosen: DataFrame, bars: DataFrame, quotes: DataFrame) -> Dat
         .select("fetch_id", "symbol", "name", "datetime", "open", "high", "low", "close", "volume",
                 "volume_usd", "return_24h")
     )
+
+
+def daily_bars(bars: DataFrame) -> DataFrame:
+    """Daily OHLC bars per symbol and UTC date from the complete 5-minute vendor bars.
+
+    A bar downloaded several times counts once, in its latest download (then the larger
+    close and volume). Per (symbol, day): open of the first bar, highest high, lowest low,
+    close of the last bar, summed share volume and the number of bars. Every figure is an
+    aggregate with map-side combining, so a heavily traded symbol never lands in one task.
+    """
+    from marketlens.functions import utc_date
+
+    order = [F.col("fetched_at").desc(), F.col("close").desc(), F.col("volume").desc()]
+    unique = first_per_key(complete_bars(bars), ["symbol", "datetime"], order)
+    return (
+        unique.withColumn("price_date", utc_date("datetime"))
+        .groupBy("symbol", "price_date")
+        .agg(
+            F.min_by("open", "datetime").alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", "datetime").alias("close"),
+            F.sum("volume").alias("volume"),
+            F.count(F.lit(1)).cast("long").alias("bars"),
+        )
+    )

@@ -423,6 +423,11 @@ def last_complete_bar(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.last_complete_bar(read_input(spark, folder, "stock_bars"))
 
 
+def daily_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily OHLC bars per symbol and UTC date from every complete vendor bar."""
+    return ingest.daily_bars(read_input(spark, folder, "stock_bars"))
+
+
 def stock_snapshot(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """One current record per chosen stock and download, also written as JSON lines."""
     chosen = universe.top_by_marketcap(universe_load(spark, folder), n)

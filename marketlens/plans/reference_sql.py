@@ -570,3 +570,15 @@ current AS (
 SELECT e.key, COALESCE(c.ok, false) AS ok, CASE WHEN COALESCE(c.ok, false) THEN NULL ELSE e.message END AS message
 FROM expected e LEFT JOIN current c USING (key)"""
 ALL["snapshot_status"] = SNAPSHOT_STATUS_SQL
+
+DAILY_BARS_SQL = f"""
+WITH unique_bars AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, datetime ORDER BY fetched_at DESC, close DESC, volume DESC) AS rn
+    FROM stock_bars WHERE {" AND ".join(_real(c) for c in ["open", "high", "low", "close", "adj_close", "volume"])}
+  ) WHERE rn = 1
+)
+SELECT symbol, {_utc_date('datetime')} AS price_date, arg_min(open, datetime) AS open, max(high) AS high,
+       min(low) AS low, arg_max(close, datetime) AS close, sum(volume) AS volume, count(*) AS bars
+FROM unique_bars GROUP BY symbol, {_utc_date('datetime')}"""
+ALL["daily_bars"] = DAILY_BARS_SQL
