@@ -51,4 +51,4 @@ ERROR_MESSAGES = {
 }
 
 # A side is broadcast only when it has at most this many rows; larger sides shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000

@@ -118,7 +118,11 @@ class Warehouse:
         self.write_dim(dimension.with_private_columns(assets))
 
     def upsert_dim(self, seen: DataFrame, keep: str = "incoming") -> DataFrame:
-        """Upserts seen assets into the stored dimension and writes it. Returns the new dimension."""
+        """Upserts seen assets into the stored dimension and writes it. Returns the new dimension.
+
+        `seen` (one row per asset) is checkpointed first, so the stage is scanned once.
+        """
+        seen = seen.checkpoint(eager=True)
         self.write_dim(dimension.upsert_asset_dim(self.dim_stored(), seen, keep))
         return self.dim()
 
@@ -167,11 +171,12 @@ class Warehouse:
         return touched
 
     def _write_dated(self, df: DataFrame, path: str, date_col: str, order: list[str]) -> None:
-        # Range partitioning on (date, bucket, asset, time) keeps each partition in a few
-        # tasks, so files stay few and large, and splits a hot asset's day across tasks.
+        # Rebalancing on the partition columns sends each (date, bucket) to one task, so
+        # files stay few and large; adaptive execution splits an oversized partition (a
+        # hot asset's day) across tasks and merges small ones. No sampling pass is needed.
         keys = [date_col, "asset_bucket", *order]
         (
-            df.repartitionByRange(*[F.col(k) for k in keys])
+            df.hint("rebalance", date_col, "asset_bucket")
             .sortWithinPartitions(*keys)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
