@@ -92,3 +92,25 @@ def asset_volatility(daily: DataFrame, dim: DataFrame, date_from: date, date_to:
         "asset_type", "symbol", F.col("days").cast("long"), "mean_return",
         F.when(F.col("days") >= 2, F.col("volatility")).alias("volatility"),
     )
+
+
+def rolling_volatility(daily: DataFrame, dim: DataFrame, days: int = 30) -> DataFrame:
+    """Per asset and day with a real return: the sample deviation of the real daily returns
+    in the `days` calendar days ending that day (NULL below two), and how many there were.
+
+    The window runs over one asset's daily rows, at most one per calendar day, so a
+    partition stays small however many intraday facts the asset has.
+    """
+    from pyspark.sql import Window
+
+    rows = daily.filter(is_real("return_1d")).withColumn("_day", F.unix_date("price_date"))
+    w = Window.partitionBy("asset_id").orderBy("_day").rangeBetween(-(days - 1), 0)
+    stats = rows.select(
+        "asset_id", "price_date",
+        F.count(F.lit(1)).over(w).cast("long").alias("days"),
+        F.stddev_samp("return_1d").over(w).alias("volatility"),
+    )
+    return _with_assets(stats, dim).select(
+        "asset_type", "symbol", "price_date", "days",
+        F.when(F.col("days") >= 2, F.col("volatility")).alias("volatility"),
+    )

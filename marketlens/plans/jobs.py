@@ -328,6 +328,12 @@ def asset_volatility(spark: SparkSession, folder: str, date_from: date = date(20
     return movers.asset_volatility(wh.daily_stored(), wh.dim(), date_from, date_to)
 
 
+def rolling_volatility(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Each asset's 30-day rolling volatility of daily returns, per day up to as_of."""
+    wh = loaded_warehouse(spark, folder)
+    return movers.rolling_volatility(daily_as_of(wh), wh.dim(), days)
+
+
 def scoped_movers(spark: SparkSession, folder: str) -> DataFrame:
     """The three mover scopes as stored by the snapshot refresh, which runs once per warehouse.
 

@@ -582,3 +582,12 @@ SELECT symbol, {_utc_date('datetime')} AS price_date, arg_min(open, datetime) AS
        min(low) AS low, arg_max(close, datetime) AS close, sum(volume) AS volume, count(*) AS bars
 FROM unique_bars GROUP BY symbol, {_utc_date('datetime')}"""
 ALL["daily_bars"] = DAILY_BARS_SQL
+
+ROLLING_VOLATILITY_SQL = _add("rolling_volatility", DAILY, f"""
+SELECT a.asset_type, a.symbol, r.price_date, r.days, CASE WHEN r.days >= 2 THEN r.volatility END AS volatility
+FROM (
+  SELECT asset_id, price_date,
+         count(*) OVER w AS days, stddev_samp(return_1d) OVER w AS volatility
+  FROM daily_as_of WHERE {_real("return_1d")}
+  WINDOW w AS (PARTITION BY asset_id ORDER BY price_date RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)
+) r JOIN dim a USING (asset_id)""")
