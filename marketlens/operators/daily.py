@@ -11,7 +11,7 @@ from marketlens.functions import utc_date
 from marketlens.operators.keyed import first_per_key
 
 
-def daily_price_fact(facts: DataFrame) -> DataFrame:
+def daily_price_fact(facts: DataFrame, with_time: bool = False) -> DataFrame:
     """One row per (asset_id, price_date) from that day's latest fact, even with a NULL close.
 
     No sums or gap filling: a day without facts has no row. The return is renamed
@@ -20,14 +20,17 @@ def daily_price_fact(facts: DataFrame) -> DataFrame:
     date = F.col("snapshot_date") if "snapshot_date" in facts.columns else utc_date("snapshot_ts")
     dated = facts.withColumn("price_date", date)
     last = first_per_key(dated, ["asset_id", "price_date"], [F.col("snapshot_ts").desc()])
-    return last.select(
+    cols = [
         F.col("asset_id").cast("long"),
         "price_date",
         "close_price",
         "volume",
         "volume_usd",
         F.col("return_24h").alias("return_1d"),
-    )
+    ]
+    if with_time:
+        cols.append(F.col("snapshot_ts").alias("last_snapshot_ts"))
+    return last.select(*cols)
 
 
 def facts_as_of(facts: DataFrame, as_of: datetime) -> DataFrame:

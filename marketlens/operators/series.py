@@ -58,22 +58,34 @@ def select_assets(
     return out
 
 
-def series_bounds(facts: DataFrame, assets: DataFrame, frm: datetime, to: datetime) -> DataFrame:
+def series_bounds(facts: DataFrame, assets: DataFrame, frm: datetime, to: datetime,
+                  last_seen: DataFrame | None = None) -> DataFrame:
     """Per asset: its latest snapshot of all time, whether the range holds a fact, and bounds.
 
     A stock with facts but none in range gets [last - (to - frm), last]; every other
-    asset keeps [frm, to].
+    asset keeps [frm, to]. `last_seen` (asset_id, last_ts), when given, supplies the
+    latest snapshots, for example from the daily table, so that only the requested range
+    of facts is scanned; otherwise they are aggregated from all facts.
     """
     ids = broadcast_if_small(assets.select("asset_id", "asset_type"))
-    stats = (
-        facts.join(ids, "asset_id", "left_semi")
-        .groupBy("asset_id")
-        .agg(
-            F.max("snapshot_ts").alias("last_ts"),
-            F.max(F.col("snapshot_ts").between(F.lit(frm), F.lit(to)).cast("int")).alias("_hit"),
+    if last_seen is None:
+        stats = (
+            facts.join(ids, "asset_id", "left_semi")
+            .groupBy("asset_id")
+            .agg(
+                F.max("snapshot_ts").alias("last_ts"),
+                F.max(F.col("snapshot_ts").between(F.lit(frm), F.lit(to)).cast("int")).alias("_hit"),
+            )
+            .join(ids, "asset_id")
+        )
+    else:
+        hits = _in_range(facts, frm, to).join(ids, "asset_id", "left_semi").groupBy("asset_id").agg(
+            F.lit(1).alias("_hit"))
+        stats = (
+            last_seen.select("asset_id", "last_ts").join(ids, "asset_id")
+            .join(hits, "asset_id", "left")
+            .withColumn("_hit", F.coalesce(F.col("_hit"), F.lit(0)))
         )
-        .join(ids, "asset_id")
-    )
     falls_back = (F.col("_hit") == 0) & (F.col("asset_type") == "stock")
     span = F.lit(to - frm)
     return stats.select(
@@ -111,13 +123,14 @@ def fallback_rows(facts: DataFrame, bounds: DataFrame) -> DataFrame:
 
 
 def price_series_rows(
-    dim: DataFrame, facts: DataFrame, assets: DataFrame, frm: datetime, to: datetime
+    dim: DataFrame, facts: DataFrame, assets: DataFrame, frm: datetime, to: datetime,
+    last_seen: DataFrame | None = None,
 ) -> DataFrame:
     """Series rows of `assets` with the stock fallback, ordered by type, symbol and time."""
     if frm > to:
         return _empty_series(dim, facts)
     ids = broadcast_if_small(assets.select("asset_id"))
-    bounds = series_bounds(facts, assets, frm, to)
+    bounds = series_bounds(facts, assets, frm, to, last_seen)
     direct = _in_range(facts, frm, to).join(ids, "asset_id")
     moved = fallback_rows(facts, bounds).drop("range_from", "range_to")
     cols = ["asset_id", "snapshot_ts", "close_price", "volume", "volume_usd"]
@@ -136,27 +149,29 @@ def _empty_series(dim: DataFrame, facts: DataFrame) -> DataFrame:
 def price_series(
     dim: DataFrame, facts: DataFrame, asset_type: str, symbol: str,
     date_from: datetime | None = None, date_to: datetime | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = DEFAULT_AS_OF, last_seen: DataFrame | None = None,
 ) -> DataFrame:
     """One asset's prices in range, moved to its last data when a stock's range is empty."""
     check_asset_type(asset_type)
     frm, to = resolve_range(date_from, date_to, as_of)
     assets = select_assets(dim, asset_type=asset_type, symbol=symbol)
-    return price_series_rows(dim, facts, assets, frm, to)
+    return price_series_rows(dim, facts, assets, frm, to, last_seen)
 
 
 def price_series_bulk(
     dim: DataFrame, facts: DataFrame, date_from: datetime | None = None,
     date_to: datetime | None = None, as_of: datetime = DEFAULT_AS_OF,
+    last_seen: DataFrame | None = None,
 ) -> DataFrame:
     """Every asset's price series in one plan, each with its own stock fallback."""
     frm, to = resolve_range(date_from, date_to, as_of)
-    return price_series_rows(dim, facts, dim, frm, to)
+    return price_series_rows(dim, facts, dim, frm, to, last_seen)
 
 
 def price_series_fallback(
     dim: DataFrame, facts: DataFrame, date_from: datetime | None = None,
     date_to: datetime | None = None, as_of: datetime = DEFAULT_AS_OF,
+    last_seen: DataFrame | None = None,
 ) -> DataFrame:
     """Stocks whose range is empty, with their moved range and its facts."""
     frm, to = resolve_range(date_from, date_to, as_of)
@@ -166,7 +181,7 @@ def price_series_fallback(
         return facts.limit(0).join(names, "asset_id").select(
             *SERIES_COLUMNS, F.lit(None).cast("timestamp").alias("range_from"),
             F.lit(None).cast("timestamp").alias("range_to"))
-    bounds = series_bounds(facts, dim.filter(F.col("asset_type") == "stock"), frm, to)
+    bounds = series_bounds(facts, dim.filter(F.col("asset_type") == "stock"), frm, to, last_seen)
     return (
         fallback_rows(facts, bounds)
         .join(names, "asset_id")

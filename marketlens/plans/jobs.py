@@ -238,19 +238,19 @@ def price_series(spark: SparkSession, folder: str, asset_type: str = "stock",
     dim, facts = wh.dim(), wh.facts()
     if symbol is None:
         symbol = busiest_stock(dim, facts) or ""
-    return series.price_series(dim, facts, asset_type, symbol, date_from, date_to)
+    return series.price_series(dim, facts, asset_type, symbol, date_from, date_to, last_seen=wh.last_seen())
 
 
 def price_series_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Stocks without data in the last seven days, with their moved range and prices."""
     wh = loaded_warehouse(spark, folder)
-    return series.price_series_fallback(wh.dim(), wh.facts())
+    return series.price_series_fallback(wh.dim(), wh.facts(), last_seen=wh.last_seen())
 
 
 def price_series_bulk(spark: SparkSession, folder: str) -> DataFrame:
     """Every asset's price series over the last seven days, with the stock fallback."""
     wh = loaded_warehouse(spark, folder)
-    return series.price_series_bulk(wh.dim(), wh.facts())
+    return series.price_series_bulk(wh.dim(), wh.facts(), last_seen=wh.last_seen())
 
 
 def price_series_nested(spark: SparkSession, folder: str) -> DataFrame:

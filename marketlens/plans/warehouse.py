@@ -194,10 +194,15 @@ class Warehouse:
         """Recomputes the stored daily closes of the given (date, bucket) partitions."""
         if not pairs:
             return
-        day = daily_price_fact(self._restrict(self.facts_stored(), "snapshot_date", pairs))
+        day = daily_price_fact(self._restrict(self.facts_stored(), "snapshot_date", pairs), with_time=True)
         day = day.withColumn("asset_bucket", facts.asset_bucket("asset_id", self.buckets))
         self._write_dated(day, self.path("dwh", "daily_price_fact"), "price_date", ["asset_id"])
 
+    def last_seen(self) -> DataFrame:
+        """Each asset's latest snapshot of all time, from the daily table (one row per asset)."""
+        daily = storage.read_or_empty(self.spark, self.path("dwh", "daily_price_fact"), DAILY_FACT_STORED)
+        return daily.groupBy("asset_id").agg(F.max("last_snapshot_ts").alias("last_ts"))
+
     # Served results --------------------------------------------------------------------
     def publish(self, name: str, scope: str, df: DataFrame) -> None:
         """Replaces the stored result `name`/`scope` entirely; an empty result stays empty."""

@@ -86,9 +86,10 @@ DAILY_FACT = _schema(
     "asset_id bigint, price_date date, close_price double, volume double, "
     "volume_usd double, return_1d double"
 )
+# The stored daily table also keeps the time of the day's last snapshot.
 DAILY_FACT_STORED = _schema(
     "asset_id bigint, price_date date, close_price double, volume double, "
-    "volume_usd double, return_1d double, asset_bucket int"
+    "volume_usd double, return_1d double, last_snapshot_ts timestamp, asset_bucket int"
 )
 
 # Results.
