@@ -93,3 +93,49 @@ def daily_bars(bars: DataFrame) -> DataFrame:
             F.count(F.lit(1)).cast("long").alias("bars"),
         )
     )
+
+
+STAGE_PRICES = ["open_price", "high_price", "low_price", "close_price"]
+
+
+def utc_hour(ts: str):
+    """The start of the UTC hour holding `ts`, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
+
+
+def hourly_bars(stage: DataFrame) -> DataFrame:
+    """Hourly OHLC bars per stock from the polled 5-minute bars of the stock stage.
+
+    A bar polled several times counts once, in its latest arrival (the same choice the
+    fact load makes); a bar whose latest arrival lacks a price or its volume is left out
+    rather than replaced by an older revision. Per (symbol, UTC hour): open of the first
+    bar, highest high, lowest low, close of the last bar, summed shares and the number of
+    bars. The rows are shuffled once on (symbol, hour): the revision choice and the
+    rollup both run inside that partitioning, and a heavily polled symbol still spreads
+    over its hours.
+    """
+    from marketlens.operators.facts import stock_row_order
+
+    rows = (
+        stage.select("symbol", "datetime", "ingestion_time", *STAGE_PRICES, "volume",
+                     "volume_usd", "return_24h")
+        .withColumn("hour", utc_hour("datetime"))
+        .repartition("symbol", "hour")
+    )
+    order = stock_row_order() + [F.col(c).desc_nulls_last() for c in STAGE_PRICES[:3]]
+    latest = first_per_key(rows, ["symbol", "hour", "datetime"], order)
+    cond = F.col("volume").isNotNull()
+    for c in STAGE_PRICES:
+        cond = cond & is_real(c)
+    return (
+        latest.filter(cond)
+        .groupBy("symbol", "hour")
+        .agg(
+            F.min_by("open_price", "datetime").alias("open"),
+            F.max("high_price").alias("high"),
+            F.min("low_price").alias("low"),
+            F.max_by("close_price", "datetime").alias("close"),
+            F.sum("volume").alias("volume"),
+            F.count(F.lit(1)).cast("long").alias("bars"),
+        )
+    )

@@ -434,6 +434,11 @@ def daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.daily_bars(read_input(spark, folder, "stock_bars"))
 
 
+def hourly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly OHLC bars per stock from the latest revision of every staged 5-minute bar."""
+    return ingest.hourly_bars(staged_warehouse(spark, folder).stage("stock"))
+
+
 def stock_snapshot(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """One current record per chosen stock and download, also written as JSON lines."""
     chosen = universe.top_by_marketcap(universe_load(spark, folder), n)

@@ -207,6 +207,27 @@ def test_case_c_quote_text(spark):
     assert (got["C"]["price"], got["C"]["volume_usd"], got["C"]["return_24h"]) == (0.5, 5.0, 0.01)
 
 
+def test_case_c_hourly_bars(spark):
+    nan = float("nan")
+    # Made-up polls: a revised bar, a bar whose latest revision lost its close, an exact
+    # repeat, a bar in the next hour and a bar with a NaN high.
+    stage = spark.createDataFrame([
+        (t(8, 14, 6), "AAA", "Aaa", t(8, 14, 0), 10.0, 12.0, 9.0, 11.0, 100, 1.0, 0.1),
+        (t(8, 14, 11), "AAA", "Aaa", t(8, 14, 0), 10.0, 13.0, 9.0, 12.0, 150, 1.0, 0.1),
+        (t(8, 14, 36), "AAA", "Aaa", t(8, 14, 30), 5.0, 99.0, 1.0, 5.0, 70, 1.0, 0.1),
+        (t(8, 14, 41), "AAA", "Aaa", t(8, 14, 30), 5.0, 99.0, 1.0, None, 70, 1.0, 0.1),
+        (t(8, 15, 1), "AAA", "Aaa", t(8, 14, 55), 12.0, 14.0, 8.0, 13.0, 50, 1.0, 0.1),
+        (t(8, 15, 1), "AAA", "Aaa", t(8, 14, 55), 12.0, 14.0, 8.0, 13.0, 50, 1.0, 0.1),
+        (t(8, 15, 6), "AAA", "Aaa", t(8, 15, 0), 13.0, 13.5, 12.5, 13.2, 40, 1.0, 0.1),
+        (t(8, 14, 16), "BBB", "Bbb", t(8, 14, 10), 2.0, nan, 1.0, 2.0, 10, 1.0, 0.1),
+    ], STOCK_OHLCV)
+    got = sorted(rows(ingest.hourly_bars(stage)))
+    assert got == [
+        ("AAA", datetime(2024, 1, 8, 14, 0), 10.0, 14.0, 8.0, 13.0, 200, 2),
+        ("AAA", datetime(2024, 1, 8, 15, 0), 13.0, 13.5, 12.5, 13.2, 40, 1),
+    ]
+
+
 # D. Stored documents ----------------------------------------------------------------------
 def test_case_d_payloads(spark):
     w = t(8, 15, 0)
