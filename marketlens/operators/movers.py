@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT_TOP_N, MOVER_SCOPES
@@ -65,13 +65,36 @@ def top_movers(
     return top
 
 
-def top_movers_history(daily: DataFrame, dim: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+def daily_top_movers(daily: DataFrame, dim: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
     """The n largest moves of every UTC day, both types together, numbered by `position`."""
     rows = _with_assets(daily.filter(is_real("return_1d")), dim)
     _, order = _ranking("abs")
     return top_per_key(rows, ["price_date"], order, n, "position").select(
         "price_date", F.col("position").cast("int"), *MOVER_COLUMNS
-    ).orderBy("price_date", "position")
+    )
+
+
+def top_movers_history(daily: DataFrame, dim: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The daily top movers, ordered by day and position."""
+    return daily_top_movers(daily, dim, n).orderBy("price_date", "position")
+
+
+def mover_persistence(daily: DataFrame, dim: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Every run of consecutive UTC calendar days an asset spent among the daily top n movers.
+
+    One row per run: first and last day, its length in days and the best position reached.
+    A run is found by subtracting the asset's day number from the date, which is constant
+    within a run. The window is partitioned by asset and holds at most one row per day.
+    """
+    tops = daily_top_movers(daily, dim, n)
+    w = Window.partitionBy("asset_type", "symbol").orderBy("price_date")
+    runs = tops.withColumn("_run", F.date_sub("price_date", F.row_number().over(w)))
+    return runs.groupBy("asset_type", "symbol", "_run").agg(
+        F.min("price_date").alias("first_day"),
+        F.max("price_date").alias("last_day"),
+        F.count(F.lit(1)).cast("long").alias("days"),
+        F.min("position").alias("best_position"),
+    ).drop("_run")
 
 
 def asset_volatility(daily: DataFrame, dim: DataFrame, date_from: date, date_to: date) -> DataFrame:
@@ -101,8 +124,6 @@ def rolling_volatility(daily: DataFrame, dim: DataFrame, days: int = 30) -> Data
     The window runs over one asset's daily rows, at most one per calendar day, so a
     partition stays small however many intraday facts the asset has.
     """
-    from pyspark.sql import Window
-
     rows = daily.filter(is_real("return_1d")).withColumn("_day", F.unix_date("price_date"))
     w = Window.partitionBy("asset_id").orderBy("_day").rangeBetween(-(days - 1), 0)
     stats = rows.select(

@@ -321,6 +321,12 @@ def top_movers_history(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N)
     return movers.top_movers_history(daily_as_of(wh), wh.dim(), n)
 
 
+def mover_persistence(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Runs of consecutive days each asset spent among the daily top movers."""
+    wh = loaded_warehouse(spark, folder)
+    return movers.mover_persistence(daily_as_of(wh), wh.dim(), n)
+
+
 def asset_volatility(spark: SparkSession, folder: str, date_from: date = date(2026, 11, 1),
                      date_to: date = date(2026, 11, 30)) -> DataFrame:
     """Sample deviation of each asset's daily returns over the 30 days before as_of."""
@@ -379,7 +385,8 @@ def market_bias_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_bias_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Bullish assets among every day's largest movers, per type."""
-    return panels.market_bias_daily(top_movers_history(spark, folder))
+    wh = loaded_warehouse(spark, folder)
+    return panels.market_bias_daily(movers.daily_top_movers(daily_as_of(wh), wh.dim()))
 
 
 def dashboard_panels(spark: SparkSession, folder: str) -> DataFrame:

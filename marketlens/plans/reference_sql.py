@@ -395,6 +395,13 @@ TOP_MOVERS_LOSERS_SQL = _add("top_movers_losers", DAILY, """
 SELECT asset_type, symbol, name, return_1d, volume_usd FROM latest_daily WHERE return_1d < 0
 ORDER BY return_1d ASC, asset_type, symbol LIMIT 10""")
 TOP_MOVERS_HISTORY_SQL = _add("top_movers_history", DAILY, "SELECT * FROM history ORDER BY price_date, position")
+MOVER_PERSISTENCE_SQL = _add("mover_persistence", DAILY, """
+SELECT asset_type, symbol, min(price_date) AS first_day, max(price_date) AS last_day, count(*) AS days,
+       min(position) AS best_position
+FROM (SELECT *, price_date - CAST(row_number() OVER (PARTITION BY asset_type, symbol ORDER BY price_date) AS INTEGER)
+                AS run
+      FROM history)
+GROUP BY asset_type, symbol, run""")
 ASSET_VOLATILITY_SQL = _add("asset_volatility", DAILY, f"""
 SELECT a.asset_type, a.symbol, count(*) AS days, avg(d.return_1d) AS mean_return,
        stddev_samp(d.return_1d) AS volatility

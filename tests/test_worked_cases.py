@@ -11,7 +11,7 @@ from marketlens.operators import ingest, movers, panels, series, snapshots, univ
 from marketlens.operators.daily import daily_price_fact, facts_as_of
 from marketlens.plans.warehouse import Warehouse
 from marketlens.schemas import (
-    CRYPTO_TICKERS, SNAPSHOT_PAYLOADS, STOCK_BARS, STOCK_OHLCV, STOCK_QUOTES, STOCK_UNIVERSE_RAW,
+    CRYPTO_TICKERS, DAILY_FACT, SNAPSHOT_PAYLOADS, STOCK_BARS, STOCK_OHLCV, STOCK_QUOTES, STOCK_UNIVERSE_RAW,
     WAREHOUSE_ASSETS,
 )
 from marketlens.sources.universe_csv import read_universe_csv
@@ -158,6 +158,27 @@ def test_case_b_price_series_rejects_unknown_type(case_b):
         series.price_series(dim, facts, "forex", "AAA")
 
 
+def test_mover_persistence_runs(spark):
+    dim = spark.createDataFrame([(1, "crypto", "AAA", "A"), (2, "stock", "BBB", "B"),
+                                 (3, "stock", "CCC", "C")], WAREHOUSE_ASSETS)
+    d = lambda day: date(2024, 1, day)
+    # Top two per day. AAA leads on the 1st, 2nd and 4th (the 3rd breaks its run), BBB
+    # places on the 1st-3rd, CCC only once; NULL and NaN returns never rank.
+    daily = spark.createDataFrame([
+        (1, d(1), 1.0, 1.0, 1.0, 0.09), (2, d(1), 1.0, 1.0, 1.0, -0.05), (3, d(1), 1.0, 1.0, 1.0, 0.01),
+        (1, d(2), 1.0, 1.0, 1.0, -0.08), (2, d(2), 1.0, 1.0, 1.0, 0.02), (3, d(2), 1.0, 1.0, 1.0, None),
+        (1, d(3), 1.0, 1.0, 1.0, 0.001), (2, d(3), 1.0, 1.0, 1.0, 0.03), (3, d(3), 1.0, 1.0, 1.0, 0.04),
+        (1, d(4), 1.0, 1.0, 1.0, 0.2), (2, d(4), 1.0, 1.0, 1.0, float("nan")),
+    ], DAILY_FACT)
+    got = sorted(rows(movers.mover_persistence(daily, dim, 2)))
+    assert got == [
+        ("crypto", "AAA", d(1), d(2), 2, 1),
+        ("crypto", "AAA", d(4), d(4), 1, 1),
+        ("stock", "BBB", d(1), d(3), 3, 2),
+        ("stock", "CCC", d(3), d(3), 1, 1),
+    ]
+
+
 # C. Stock snapshot ------------------------------------------------------------------------
 def test_case_c_stock_snapshot(spark, tmp_path):
     header = ",".join(f.name for f in STOCK_UNIVERSE_RAW.fields)
