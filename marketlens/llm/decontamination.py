@@ -26,18 +26,20 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(words: Column) -> Column:
-    """(seed, at) for each mask and each place where it fits."""
+def _with_seeds(rows: DataFrame, words: str) -> DataFrame:
+    """`rows` once per mask and place where it fits into the array `words`, with that place `at` and its `seed`.
 
-    def by(number: int, mask: str) -> Column:
-        places = F.size(words) - len(mask) + 1
-        starts = F.when(places > 0, F.sequence(F.lit(0), places - 1)).otherwise(F.array().cast("array<int>"))
-        kept = [i for i, bit in enumerate(mask) if bit == "1"]
-        return F.transform(
-            starts, lambda at: F.struct(F.xxhash64(F.lit(number), *[F.get(words, at + i) for i in kept]).alias("seed"), at.alias("at"))
-        )
+    Places are exploded first and hashed after that, so Spark compiles the hashing together with the join that
+    follows, and the arrays are never copied for each place.
+    """
+
+    def seed(number: int, mask: str) -> Column:
+        kept = [F.get(words, F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"]
+        return F.when(F.col("at") + len(mask) <= F.size(words), F.xxhash64(F.lit(number), *kept))
 
-    return F.concat(*[by(n, m) for n, m in enumerate(MASKS)])
+    last = F.size(words) - min(map(len, MASKS))
+    places = rows.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    return places.withColumn("seed", F.explode(F.array(*[seed(n, m) for n, m in enumerate(MASKS)])))
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, keys: list[str], text: str = "text", similarity: float = SIMILARITY, window: int = WINDOW) -> DataFrame:
@@ -50,22 +52,26 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, keys: list[str], t
     one, under their smallest id. Equal rows of `keys` count as one document.
     """
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).groupBy("item").agg(F.min("item_id").alias("item_id"))
-    seeds = stored(items.select("item_id", "item", F.explode(_seeds(F.col("item"))).alias("s")).select("item_id", "item", "s.*"), "benchmark-seeds")
+    seeds = stored(_with_seeds(items, "item").where("seed is not null"), "benchmark-seeds")
     passes = -(-seeds.count() // SEEDS_AT_A_TIME) or 1
 
     rows = documents.select(*keys, word_hashes(F.col(text)).alias("words"))
-    places = rows.select(*keys, "words", F.explode(_seeds(F.col("words"))).alias("d")).select(*keys, "words", "d.*")
+    places = _with_seeds(rows, "words")
     found = None
     for n in range(passes):
         part = seeds.where(F.pmod(F.hash("seed"), F.lit(passes)) == n) if passes > 1 else seeds
         part = part.select("seed", "item_id", "item", F.col("at").alias("item_at"))
         hits = places.join(F.broadcast(part), "seed")
         found = hits if found is None else found.unionByName(hits)
-    # The words of both, aligned at the hit, as far as both go.
+    # The words of both, aligned at the hit, as far as both go; hits with the same alignment are one case.
     skipped = F.greatest(F.col("item_at") - F.col("at"), F.lit(0))
-    item = F.slice("item", skipped + 1, F.size("item"))
-    doc = F.slice("words", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)) + 1, F.size(item))
-    found = found.select(*keys, "item_id", F.size("item").alias("n"), item.alias("item"), doc.alias("doc"))
+    doc = F.slice("words", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)) + 1, F.size("item") - skipped)
+    found = found.select(*keys, "item_id", "item", skipped.alias("skipped"), doc.alias("doc"), (F.col("at") - F.col("item_at")).alias("shift"))
+    found = (
+        found.groupBy(*keys, "item_id", "shift", F.xxhash64("doc").alias("said"))
+        .agg(F.count("*").alias("hits"), F.first("doc").alias("doc"), F.first("item").alias("item"), F.first("skipped").alias("skipped"))
+        .select(*keys, "item_id", "hits", F.size("item").alias("n"), F.slice("item", F.col("skipped") + 1, F.size("item")).alias("item"), "doc")
+    )
     same = F.zip_with("item", "doc", lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
     width = F.least(F.col("n"), F.lit(window))
     first = F.aggregate(F.slice("same", 1, width), F.lit(0), lambda total, x: total + x)
@@ -86,7 +92,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, keys: list[str], t
         .withColumn("overlap", best / width)
         .where(F.col("overlap") >= similarity)
         .groupBy(*keys, "item_id")
-        .agg(F.max("overlap").alias("overlap"), F.count("*").alias("hits"))
+        .agg(F.max("overlap").alias("overlap"), F.sum("hits").alias("hits"))
     )
 
 
