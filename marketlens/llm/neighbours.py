@@ -99,9 +99,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = TR
     rows, asked = prepared(vectors), prepared(queries).distinct()
     blocks = -(-vectors.count() // BLOCK) or 1
     parts = -(-queries.count() // QUERIES) or 1
+    # Keys are ints on both sides, or equal ones would hash to different partitions.
     # Every (block, part) is one task: a block's vectors go to each part of the queries, and the other way round.
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks))).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    asked = asked.withColumn("part", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts))).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    asked = asked.withColumn("part", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).cast("int")).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     asked = asked.withColumn("query", F.xxhash64("embedding"))
 
     def search(own: pa.Table, asked: pa.Table) -> pa.Table:
