@@ -1,6 +1,7 @@
 """Column expressions shared by the operators. All are built-in Spark functions."""
 
 from marketlens.functions.columns import (
+    as_utc,
     coin_volume,
     direction,
     dollar_volume,
@@ -17,6 +18,7 @@ from marketlens.functions.columns import (
 )
 
 __all__ = [
+    "as_utc",
     "coin_volume",
     "direction",
     "dollar_volume",

@@ -6,6 +6,8 @@ whole-stage code generation. None depends on the session time zone.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,6 +88,11 @@ def epoch_ms_to_ts(ms: Column | str) -> Column:
     return F.timestamp_millis(_col(ms).cast("long"))
 
 
+def as_utc(time: datetime) -> datetime:
+    """A time argument in UTC; one without a zone already is. Its date() is then the UTC date."""
+    return time.replace(tzinfo=timezone.utc) if time.tzinfo is None else time.astimezone(timezone.utc)
+
+
 def to_second(ts: Column | str) -> Column:
     """Drops the sub-second part of an instant."""
     return F.timestamp_seconds(F.floor(F.unix_micros(_col(ts)) / F.lit(1_000_000)))

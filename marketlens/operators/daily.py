@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import utc_date
+from marketlens.functions import as_utc, utc_date
 from marketlens.operators.keyed import first_per_key
 
 
@@ -35,6 +35,7 @@ def daily_price_fact(facts: DataFrame, with_time: bool = False) -> DataFrame:
 
 def facts_as_of(facts: DataFrame, as_of: datetime) -> DataFrame:
     """Facts with snapshot_ts <= as_of, pruning date partitions after as_of's date."""
+    as_of = as_utc(as_of)
     out = facts.filter(F.col("snapshot_ts") <= F.lit(as_of))
     if "snapshot_date" in facts.columns:
         out = out.filter(F.col("snapshot_date") <= F.lit(as_of.date()))

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import coin_volume, pct_to_fraction, utc_date
+from marketlens.functions import as_utc, coin_volume, pct_to_fraction, utc_date
 from marketlens.operators.keyed import broadcast_if_small, first_per_key
 
 KEY = ["asset_id", "snapshot_ts"]
@@ -58,7 +58,7 @@ def fresh(stage: DataFrame, as_of: datetime, lookback: timedelta | None) -> Data
     """Stage rows with ingestion_time > as_of - lookback; no upper bound. None keeps all rows."""
     if lookback is None:
         return stage
-    return stage.filter(F.col("ingestion_time") > F.lit(as_of - lookback))
+    return stage.filter(F.col("ingestion_time") > F.lit(as_utc(as_of) - lookback))
 
 
 def _ids(dim: DataFrame, asset_type: str) -> DataFrame:

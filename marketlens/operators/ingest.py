@@ -7,10 +7,10 @@ quote's dollar volume and return.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import dollar_volume, is_real, numeric_text, pct_to_fraction, to_second
+from marketlens.functions import dollar_volume, is_real, numeric_text, pct_to_fraction, to_second, utc_date
 from marketlens.operators.keyed import broadcast_if_small, first_per_key
 
 BAR_FIELDS = ["open", "high", "low", "close", "adj_close", "volume"]
@@ -69,21 +69,20 @@ def stock_snapshot(chosen: DataFrame, bars: DataFrame, quotes: DataFrame) -> Dat
     )
 
 
-def daily_bars(bars: DataFrame) -> DataFrame:
-    """Daily OHLC bars per symbol and UTC date from the complete 5-minute vendor bars.
+def _rolled_up(bars: DataFrame, period: str, start: Column) -> DataFrame:
+    """OHLC bars per symbol and `period` from the complete 5-minute vendor bars.
 
-    A bar downloaded several times counts once, in its latest download (then the larger
-    close and volume). Per (symbol, day): open of the first bar, highest high, lowest low,
-    close of the last bar, summed share volume and the number of bars. Every figure is an
+    A bar downloaded several times counts once, in its latest download (then the larger close and
+    volume); bar starts within one second are the same bar. Open of the first bar, highest high, lowest
+    low, close of the last bar, summed share volume and the number of bars. Every figure is an
     aggregate with map-side combining, so a heavily traded symbol never lands in one task.
     """
-    from marketlens.functions import utc_date
-
     order = [F.col("fetched_at").desc(), F.col("close").desc(), F.col("volume").desc()]
-    unique = first_per_key(complete_bars(bars), ["symbol", "datetime"], order)
+    started = complete_bars(bars).withColumn("datetime", to_second("datetime"))
     return (
-        unique.withColumn("price_date", utc_date("datetime"))
-        .groupBy("symbol", "price_date")
+        first_per_key(started, ["symbol", "datetime"], order)
+        .withColumn(period, start)
+        .groupBy("symbol", period)
         .agg(
             F.min_by("open", "datetime").alias("open"),
             F.max("high").alias("high"),
@@ -95,47 +94,11 @@ def daily_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-STAGE_PRICES = ["open_price", "high_price", "low_price", "close_price"]
-
-
-def utc_hour(ts: str):
-    """The start of the UTC hour holding `ts`, whatever the session time zone."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
-
-
-def hourly_bars(stage: DataFrame) -> DataFrame:
-    """Hourly OHLC bars per stock from the polled 5-minute bars of the stock stage.
+def daily_bars(bars: DataFrame) -> DataFrame:
+    """Daily OHLC bars per symbol and UTC date."""
+    return _rolled_up(bars, "price_date", utc_date("datetime"))
 
-    A bar polled several times counts once, in its latest arrival (the same choice the
-    fact load makes); a bar whose latest arrival lacks a price or its volume is left out
-    rather than replaced by an older revision. Per (symbol, UTC hour): open of the first
-    bar, highest high, lowest low, close of the last bar, summed shares and the number of
-    bars. The rows are shuffled once on (symbol, hour): the revision choice and the
-    rollup both run inside that partitioning, and a heavily polled symbol still spreads
-    over its hours.
-    """
-    from marketlens.operators.facts import stock_row_order
 
-    rows = (
-        stage.select("symbol", "datetime", "ingestion_time", *STAGE_PRICES, "volume",
-                     "volume_usd", "return_24h")
-        .withColumn("hour", utc_hour("datetime"))
-        .repartition("symbol", "hour")
-    )
-    order = stock_row_order() + [F.col(c).desc_nulls_last() for c in STAGE_PRICES[:3]]
-    latest = first_per_key(rows, ["symbol", "hour", "datetime"], order)
-    cond = F.col("volume").isNotNull()
-    for c in STAGE_PRICES:
-        cond = cond & is_real(c)
-    return (
-        latest.filter(cond)
-        .groupBy("symbol", "hour")
-        .agg(
-            F.min_by("open_price", "datetime").alias("open"),
-            F.max("high_price").alias("high"),
-            F.min("low_price").alias("low"),
-            F.max_by("close_price", "datetime").alias("close"),
-            F.sum("volume").alias("volume"),
-            F.count(F.lit(1)).cast("long").alias("bars"),
-        )
-    )
+def hourly_bars(bars: DataFrame) -> DataFrame:
+    """Hourly OHLC bars per symbol and UTC hour."""
+    return _rolled_up(bars, "hour", F.timestamp_seconds(F.floor(F.unix_seconds("datetime") / 3600) * 3600))

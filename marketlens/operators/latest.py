@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions import as_utc
 from marketlens.operators.keyed import first_per_key
 
 
 def latest_batch(stage: DataFrame, as_of: datetime) -> DataFrame:
     """Rows whose ingestion_time equals the newest one at or before `as_of`, repeats kept."""
-    eligible = stage.filter(F.col("ingestion_time") <= F.lit(as_of))
+    eligible = stage.filter(F.col("ingestion_time") <= F.lit(as_utc(as_of)))
     newest = eligible.agg(F.max("ingestion_time").alias("_newest"))
     # A single-row aggregate: broadcasting it has a fixed size.
     return eligible.join(
@@ -26,7 +27,7 @@ def latest_per_symbol(stage: DataFrame, feed: str, as_of: datetime) -> DataFrame
     Ties go to the best coin rank and smallest coin id, or to the newest bar for stocks,
     then to the row smallest column by column.
     """
-    eligible = stage.filter(F.col("ingestion_time") <= F.lit(as_of))
+    eligible = stage.filter(F.col("ingestion_time") <= F.lit(as_utc(as_of)))
     if feed == "crypto":
         order = [F.col("ingestion_time").desc(), F.col("rank").asc_nulls_last(),
                  F.col("id").asc_nulls_last()]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.config import ASSET_TYPES, DEFAULT_LOOKBACK
-from marketlens.functions import utc_date
+from marketlens.functions import as_utc, utc_date
 from marketlens.operators.keyed import extra_rows
 
 
@@ -122,7 +122,7 @@ def stage_freshness(
     """Per feed: newest ingestion at or before as_of, rows a load would pick up, future rows, total."""
     parts = []
     ts = F.col("ingestion_time")
-    start, end = F.lit(as_of - lookback), F.lit(as_of)
+    start, end = F.lit(as_utc(as_of) - lookback), F.lit(as_utc(as_of))
     for feed, stage in stages.items():
         parts.append(stage.agg(
             F.max(F.when(ts <= end, ts)).alias("latest_ingestion"),
@@ -202,7 +202,7 @@ def coin_id_collisions(stage_crypto: DataFrame) -> DataFrame:
 def asset_last_seen(dim: DataFrame, facts: DataFrame, as_of: datetime,
                     span: timedelta = timedelta(days=7)) -> DataFrame:
     """Per dimension asset: latest snapshot of all time, fact count, and a fact in the last span."""
-    in_window = F.col("snapshot_ts").between(F.lit(as_of - span), F.lit(as_of))
+    in_window = F.col("snapshot_ts").between(F.lit(as_utc(as_of) - span), F.lit(as_utc(as_of)))
     per_asset = facts.groupBy("asset_id").agg(
         F.max("snapshot_ts").alias("last_snapshot_ts"),
         F.count(F.lit(1)).alias("facts"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT_AS_OF, DEFAULT_SERIES_SPAN
-from marketlens.functions import parse_symbols, utc_date
+from marketlens.functions import as_utc, parse_symbols, utc_date
 from marketlens.operators.catalog import check_asset_type
 from marketlens.operators.keyed import broadcast_if_small
 
@@ -32,11 +32,12 @@ def resolve_range(
     """Inclusive bounds: `date_to` defaults to as_of and `date_from` to date_to - span."""
     to = date_to if date_to is not None else as_of
     frm = date_from if date_from is not None else to - span
-    return frm, to
+    return as_utc(frm), as_utc(to)
 
 
 def _in_range(facts: DataFrame, frm: datetime, to: datetime) -> DataFrame:
     """Facts with frm <= snapshot_ts <= to, pruning date partitions outside the range."""
+    frm, to = as_utc(frm), as_utc(to)
     out = facts.filter(F.col("snapshot_ts").between(F.lit(frm), F.lit(to)))
     if "snapshot_date" in facts.columns:
         out = out.filter(F.col("snapshot_date").between(F.lit(frm.date()), F.lit(to.date())))
@@ -67,6 +68,7 @@ def series_bounds(facts: DataFrame, assets: DataFrame, frm: datetime, to: dateti
     latest snapshots, for example from the daily table, so that only the requested range
     of facts is scanned; otherwise they are aggregated from all facts.
     """
+    frm, to = as_utc(frm), as_utc(to)
     ids = broadcast_if_small(assets.select("asset_id", "asset_type"))
     if last_seen is None:
         stats = (

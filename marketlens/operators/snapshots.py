@@ -14,15 +14,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.config import ERROR_MESSAGES, LATEST_BATCH_KEYS, SERVED_KEYS, TOP_MOVERS_KEYS
-from marketlens.functions import epoch_ms_to_ts, numeric_text, signed_return
+from marketlens.functions import as_utc, epoch_ms_to_ts, numeric_text, signed_return
 from marketlens.operators.keyed import first_per_key
 
 _NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def parsed(payload: Column | str) -> Column:
-    """The document as a variant; NULL when it is not valid JSON."""
-    return F.try_parse_json(F.col(payload) if isinstance(payload, str) else payload)
+    """The document as a variant; NULL when it is not one valid JSON value.
+
+    The parser stops after a first value, so the document is parsed as one element of an array that ends
+    in a mark: text after it, or a second value, then leaves another number of elements.
+    """
+    text = F.col(payload) if isinstance(payload, str) else payload
+    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
+    return F.when(F.size(whole) == 2, F.get(whole, F.lit(0)))
+
+
+def _read_repeated_keys(payloads: DataFrame) -> None:
+    """Objects that repeat a key are valid JSON; the last value counts."""
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def is_usable(payload: Column | str) -> Column:
@@ -55,7 +66,9 @@ def time_field(element: Column, name: str, epoch_ms: bool = False) -> Column:
     """ISO 8601 text as an instant; with `epoch_ms`, a number counts as epoch milliseconds."""
     v = _field(element, name)
     kind = F.schema_of_variant(v)
-    text = F.when(kind == "STRING", F.try_to_timestamp(F.try_variant_get(v, "$", "string")))
+    said = F.try_variant_get(v, "$", "string")
+    # A clock time alone would be taken for today's.
+    text = F.when((kind == "STRING") & said.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(said))
     if not epoch_ms:
         return text
     return F.when(kind.rlike(_NUMERIC_KINDS), epoch_ms_to_ts(F.try_variant_get(v, "$", "bigint"))) \
@@ -67,6 +80,7 @@ def elements(payloads: DataFrame, keys: list[str]) -> DataFrame:
 
     Exact repeated rows count once.
     """
+    _read_repeated_keys(payloads)
     docs = payloads.filter(F.col("key").isin(*keys)).select("key", "written_at", "payload").distinct()
     items = docs.select(
         "key", "written_at",
@@ -120,18 +134,19 @@ def current_payloads(payloads: DataFrame, as_of: datetime) -> DataFrame:
 
     Different documents written at the same latest time resolve to the smallest one.
     """
-    eligible = payloads.filter(F.col("written_at") <= F.lit(as_of))
+    eligible = payloads.filter(F.col("written_at") <= F.lit(as_utc(as_of)))
     order = [F.col("written_at").desc(), F.col("payload").asc_nulls_last()]
     return first_per_key(eligible, ["key"], order).select("key", "written_at", "payload")
 
 
 def snapshot_status(payloads: DataFrame, as_of: datetime) -> DataFrame:
     """One row per served key: whether its current document is usable, with the error message."""
+    _read_repeated_keys(payloads)
     spark = payloads.sparkSession
     expected = spark.createDataFrame([(k, ERROR_MESSAGES[k]) for k in SERVED_KEYS],
                                      "key string, _message string")
     current = (
-        payloads.filter(F.col("key").isin(*SERVED_KEYS) & (F.col("written_at") <= F.lit(as_of)))
+        payloads.filter(F.col("key").isin(*SERVED_KEYS) & (F.col("written_at") <= F.lit(as_utc(as_of))))
         .select("key", F.struct("written_at", is_usable("payload").alias("ok")).alias("_w"))
         .groupBy("key")
         .agg(F.max("_w").alias("_w"))

@@ -442,8 +442,8 @@ def daily_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly OHLC bars per stock from the latest revision of every staged 5-minute bar."""
-    return ingest.hourly_bars(staged_warehouse(spark, folder).stage("stock"))
+    """Hourly OHLC bars per symbol and UTC hour from every complete vendor bar."""
+    return ingest.hourly_bars(read_input(spark, folder, "stock_bars"))
 
 
 def stock_snapshot(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) -> DataFrame:

@@ -578,32 +578,24 @@ SELECT e.key, COALESCE(c.ok, false) AS ok, CASE WHEN COALESCE(c.ok, false) THEN
 FROM expected e LEFT JOIN current c USING (key)"""
 ALL["snapshot_status"] = SNAPSHOT_STATUS_SQL
 
-DAILY_BARS_SQL = f"""
+UNIQUE_BARS = f"""
 WITH unique_bars AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY symbol, datetime ORDER BY fetched_at DESC, close DESC, volume DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY symbol, date_trunc('second', datetime)
+                                 ORDER BY fetched_at DESC, close DESC, volume DESC) AS rn
     FROM stock_bars WHERE {" AND ".join(_real(c) for c in ["open", "high", "low", "close", "adj_close", "volume"])}
   ) WHERE rn = 1
-)
-SELECT symbol, {_utc_date('datetime')} AS price_date, arg_min(open, datetime) AS open, max(high) AS high,
-       min(low) AS low, arg_max(close, datetime) AS close, sum(volume) AS volume, count(*) AS bars
+)"""
+OHLC = """arg_min(open, datetime) AS open, max(high) AS high, min(low) AS low, arg_max(close, datetime) AS close,
+       sum(volume) AS volume, count(*) AS bars"""
+DAILY_BARS_SQL = f"""{UNIQUE_BARS}
+SELECT symbol, {_utc_date('datetime')} AS price_date, {OHLC}
 FROM unique_bars GROUP BY symbol, {_utc_date('datetime')}"""
 ALL["daily_bars"] = DAILY_BARS_SQL
-
-_PRICES = ["open_price", "high_price", "low_price", "close_price"]
-HOURLY_BARS_SQL = _add("hourly_bars", STAGE, f"""
-SELECT symbol, to_timestamp(floor(epoch(datetime) / 3600) * 3600) AS hour, arg_min(open_price, datetime) AS open,
-       max(high_price) AS high, min(low_price) AS low, arg_max(close_price, datetime) AS close,
-       sum(volume) AS volume, count(*) AS bars
-FROM (
-  SELECT *, row_number() OVER (PARTITION BY symbol, datetime
-                               ORDER BY ingestion_time DESC, close_price DESC NULLS LAST, volume DESC NULLS LAST,
-                                        volume_usd DESC NULLS LAST, return_24h DESC NULLS LAST,
-                                        open_price DESC NULLS LAST, high_price DESC NULLS LAST,
-                                        low_price DESC NULLS LAST) AS rn
-  FROM stage_stock
-) WHERE rn = 1 AND volume IS NOT NULL AND {" AND ".join(_real(c) for c in _PRICES)}
-GROUP BY symbol, floor(epoch(datetime) / 3600)""")
+HOURLY_BARS_SQL = f"""{UNIQUE_BARS}
+SELECT symbol, to_timestamp(floor(epoch(datetime) / 3600) * 3600) AS hour, {OHLC}
+FROM unique_bars GROUP BY symbol, floor(epoch(datetime) / 3600)"""
+ALL["hourly_bars"] = HOURLY_BARS_SQL
 
 ROLLING_VOLATILITY_SQL = _add("rolling_volatility", DAILY, f"""
 SELECT a.asset_type, a.symbol, r.price_date, r.days, CASE WHEN r.days >= 2 THEN r.volatility END AS volatility

@@ -21,13 +21,14 @@ was. The bucket count is fixed for the life of a table; it comes from the sessio
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import storage
 from marketlens.config import DEFAULT_LOAD_TIME
+from marketlens.functions import as_utc
 from marketlens.operators import dimension, facts
 from marketlens.operators.daily import daily_price_fact
 from marketlens.operators.keyed import first_per_key, forget_sizes
@@ -41,6 +42,8 @@ from marketlens.schemas import (
 from marketlens.sources.stage import STAGE_SCHEMAS, quarantine_rows, stage_rows
 
 FEEDS = ("crypto", "stock")
+# A stored result stays readable for this long after a newer one took its place.
+KEEP_VERSIONS = timedelta(hours=1)
 
 
 class Warehouse:
@@ -53,6 +56,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.buckets = buckets or int(spark.conf.get("spark.marketlens.factBuckets", "1"))
         self.stage_root = stage_from.stage_root if stage_from is not None else self.root
+        self._served: dict[tuple[str, str], list[tuple[datetime, str]]] = {}
         # Timestamps as TIMESTAMP_MICROS keep Parquet statistics usable for pushdown.
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
@@ -205,12 +209,25 @@ class Warehouse:
 
     # Served results --------------------------------------------------------------------
     def publish(self, name: str, scope: str, df: DataFrame) -> None:
-        """Replaces the stored result `name`/`scope` entirely; an empty result stays empty."""
-        df.write.mode("overwrite").parquet(self.path("served", name, scope))
+        """Replaces the stored result `name`/`scope` entirely; an empty result stays empty.
+
+        Each version gets a folder of its own, and readers take the newest complete one, so a DataFrame
+        over an older version stays readable. Versions that this object wrote are removed
+        KEEP_VERSIONS after a newer one took their place.
+        """
+        now = datetime.now(timezone.utc)
+        version = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(self.path("served", name, scope, version))
+        written = self._served.setdefault((name, scope), [])
+        written.append((now, version))
+        while len(written) > 1 and now - written[1][0] > KEEP_VERSIONS:
+            storage.remove(self.spark, self.path("served", name, scope, written.pop(0)[1]))
         forget_sizes()
 
     def served(self, name: str, scope: str, schema) -> DataFrame:
-        return storage.read_or_empty(self.spark, self.path("served", name, scope), schema)
+        folder = self.path("served", name, scope)
+        complete = [v for v in storage.child_names(self.spark, folder) if storage.exists(self.spark, f"{folder}/{v}/_SUCCESS")]
+        return storage.read_or_empty(self.spark, f"{folder}/{max(complete, default='none')}", schema)
 
     # The load --------------------------------------------------------------------------
     def load_intraday(
@@ -227,6 +244,13 @@ class Warehouse:
             facts.crypto_fact_rows(stage_c, dim, as_of, lookback).unionByName(
                 facts.stock_fact_rows(stage_s, dim, as_of, lookback)))
         self.refresh_daily(self.upsert_facts(incoming, keep))
+        self.refresh_served(as_of)
+
+    def refresh_served(self, as_of: datetime) -> None:
+        """Recomputes the stored results, so that readers see what was just loaded."""
+        from marketlens.plans.refresh import refresh_snapshots
+
+        refresh_snapshots(self, as_of, daily=self.daily_as_of(as_of))
 
     def replay_loads(self, start: datetime, end: datetime, step: timedelta) -> None:
         """The outcome of running the load every `step` from start + step to `end`.
@@ -237,6 +261,7 @@ class Warehouse:
         into one plan: each stage row is tagged with its run, and per key the latest run
         wins, then the newest arrival. The dimension ends as the last run leaves it.
         """
+        start, end = as_utc(start), as_utc(end)
         stage_c = self.stage("crypto").filter(F.col("ingestion_time") <= F.lit(end))
         stage_s = self.stage("stock").filter(F.col("ingestion_time") <= F.lit(end))
         dim = self.upsert_dim(dimension.seen_assets(stage_c, stage_s), "incoming")
@@ -254,6 +279,7 @@ class Warehouse:
         s_rows = facts.stock_fact_rows(s_best.drop("asset_id", "_run"), dim, end, None)
         incoming = self.with_partitions(c_rows.unionByName(s_rows))
         self.refresh_daily(self.upsert_facts(incoming, "incoming"))
+        self.refresh_served(end)
 
     # SQL -------------------------------------------------------------------------------
     def register_views(self) -> None:
@@ -270,6 +296,7 @@ class Warehouse:
         """
         from marketlens.operators.daily import facts_as_of
 
+        as_of = as_utc(as_of)
         day = as_of.date()
         before = self.daily_stored().filter(F.col("price_date") < F.lit(day))
         today = daily_price_fact(

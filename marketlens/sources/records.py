@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT_LOAD_TIME
-from marketlens.functions import iso_utc
+from marketlens.functions import as_utc, iso_utc
 from marketlens.schemas import STOCK_RECORD
 
 
@@ -31,7 +31,7 @@ def read_records_json(spark: SparkSession, path: str) -> DataFrame:
 def records_to_stage(recs: DataFrame, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Stock records in stock stage form: prices renamed, time parsed, stamped with load_time."""
     return recs.select(
-        F.lit(load_time).alias("ingestion_time"),
+        F.lit(as_utc(load_time)).alias("ingestion_time"),
         "symbol",
         "name",
         F.try_to_timestamp("datetime").alias("datetime"),

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions import as_utc
 from marketlens.config import DEFAULT_LOAD_TIME
 from marketlens.schemas import CRYPTO_TICKERS, STOCK_OHLCV
 
@@ -38,7 +39,7 @@ def stage_rows(raw: DataFrame, feed: str, load_time: datetime = DEFAULT_LOAD_TIM
     cols = [c.name for c in STAGE_SCHEMAS[feed].fields]
     return raw.filter(_valid(feed)).select(
         *[
-            F.coalesce(F.col("ingestion_time"), F.lit(load_time)).alias("ingestion_time")
+            F.coalesce(F.col("ingestion_time"), F.lit(as_utc(load_time))).alias("ingestion_time")
             if c == "ingestion_time"
             else F.col(c)
             for c in cols

@@ -61,3 +61,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller has written itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

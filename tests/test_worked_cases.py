@@ -228,25 +228,23 @@ def test_case_c_quote_text(spark):
     assert (got["C"]["price"], got["C"]["volume_usd"], got["C"]["return_24h"]) == (0.5, 5.0, 0.01)
 
 
-def test_case_c_hourly_bars(spark):
+def test_case_c_bar_rollups(spark):
     nan = float("nan")
-    # Made-up polls: a revised bar, a bar whose latest revision lost its close, an exact
-    # repeat, a bar in the next hour and a bar with a NaN high.
-    stage = spark.createDataFrame([
-        (t(8, 14, 6), "AAA", "Aaa", t(8, 14, 0), 10.0, 12.0, 9.0, 11.0, 100, 1.0, 0.1),
-        (t(8, 14, 11), "AAA", "Aaa", t(8, 14, 0), 10.0, 13.0, 9.0, 12.0, 150, 1.0, 0.1),
-        (t(8, 14, 36), "AAA", "Aaa", t(8, 14, 30), 5.0, 99.0, 1.0, 5.0, 70, 1.0, 0.1),
-        (t(8, 14, 41), "AAA", "Aaa", t(8, 14, 30), 5.0, 99.0, 1.0, None, 70, 1.0, 0.1),
-        (t(8, 15, 1), "AAA", "Aaa", t(8, 14, 55), 12.0, 14.0, 8.0, 13.0, 50, 1.0, 0.1),
-        (t(8, 15, 1), "AAA", "Aaa", t(8, 14, 55), 12.0, 14.0, 8.0, 13.0, 50, 1.0, 0.1),
-        (t(8, 15, 6), "AAA", "Aaa", t(8, 15, 0), 13.0, 13.5, 12.5, 13.2, 40, 1.0, 0.1),
-        (t(8, 14, 16), "BBB", "Bbb", t(8, 14, 10), 2.0, nan, 1.0, 2.0, 10, 1.0, 0.1),
-    ], STOCK_OHLCV)
-    got = sorted(rows(ingest.hourly_bars(stage)))
-    assert got == [
-        ("AAA", datetime(2024, 1, 8, 14, 0), 10.0, 14.0, 8.0, 13.0, 200, 2),
-        ("AAA", datetime(2024, 1, 8, 15, 0), 13.0, 13.5, 12.5, 13.2, 40, 1),
+    # Made-up downloads: a bar fetched again with other values and a sub-second start, an exact repeat, a bar
+    # still forming and one in the next hour.
+    bars = spark.createDataFrame([
+        (1, t(8, 14, 6), "AAA", t(8, 14, 0), 10.0, 12.0, 9.0, 11.0, 11.0, 100.0),
+        (2, t(8, 14, 11), "AAA", t(8, 14, 0).replace(microsecond=250000), 10.0, 13.0, 9.0, 12.0, 12.0, 150.0),
+        (2, t(8, 14, 11), "AAA", t(8, 14, 5), 5.0, 99.0, 1.0, nan, nan, 70.0),
+        (3, t(8, 15, 6), "AAA", t(8, 14, 55), 12.0, 14.0, 8.0, 13.0, 13.0, 50.0),
+        (3, t(8, 15, 6), "AAA", t(8, 14, 55), 12.0, 14.0, 8.0, 13.0, 13.0, 50.0),
+        (3, t(8, 15, 6), "AAA", t(8, 15, 0), 13.0, 13.5, 12.5, 13.2, 13.2, 40.0),
+    ], STOCK_BARS)
+    assert sorted(rows(ingest.hourly_bars(bars))) == [
+        ("AAA", datetime(2024, 1, 8, 14, 0), 10.0, 14.0, 8.0, 13.0, 200.0, 2),
+        ("AAA", datetime(2024, 1, 8, 15, 0), 13.0, 13.5, 12.5, 13.2, 40.0, 1),
     ]
+    assert rows(ingest.daily_bars(bars)) == [("AAA", date(2024, 1, 8), 10.0, 14.0, 8.0, 13.2, 240.0, 3)]
 
 
 # D. Stored documents ----------------------------------------------------------------------
@@ -280,3 +278,36 @@ def test_case_d_empty_array_is_usable(spark):
     assert status["asset:top_movers:all"] == (True, None)
     assert status["asset:latest_batch:stock"] == (
         False, "Error loading stocks data from cache. Please wait a few minutes and refresh the dashboard.")
+
+
+def test_case_d_what_counts_as_one_json_array(spark):
+    w = t(8, 15, 0)
+    good = ["[]", ' [{"a": 1, "a": 2}] ', "[1]"]
+    bad = ['[{"symbol": "A"}] garbage', "[1] [2]", "[1],[2]", "[1]],[[2]", "1", "null", "", None, '{"a": []}']
+    docs = spark.createDataFrame([(f"k{i}", w, p) for i, p in enumerate(good + bad)], SNAPSHOT_PAYLOADS)
+    snapshots.snapshot_status(docs, w)
+    found = {r["payload"]: r["ok"] for r in docs.select("payload", snapshots.is_usable("payload").alias("ok")).collect()}
+    assert found == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
+    clock = spark.createDataFrame([("asset:latest_batch:stock", w, '[{"datetime": "12:30"}]')], SNAPSHOT_PAYLOADS)
+    assert rows(snapshots.decode_latest(clock).select("datetime")) == [(None,)]
+
+
+def test_a_range_means_the_same_in_every_time_zone(spark):
+    from marketlens.operators.series import _in_range
+
+    facts = spark.createDataFrame([(t(d, h, 0),) for d in (7, 8, 9) for h in (1, 12, 23)], "snapshot_ts timestamp")
+    facts = facts.withColumn("snapshot_date", F.to_date("snapshot_ts"))
+    frm, to = datetime(2024, 1, 7, 23, tzinfo=timezone.utc), datetime(2024, 1, 9, 1, tzinfo=timezone.utc)
+    zones = [timezone.utc, timezone(timedelta(hours=9)), timezone(timedelta(hours=-5))]
+    ranges = [(frm.astimezone(z), to.astimezone(z)) for z in zones] + [(frm.replace(tzinfo=None), to.replace(tzinfo=None))]
+    assert [_in_range(facts, *r).count() for r in ranges] == [5] * 4
+
+
+def test_a_stored_result_stays_readable_after_the_next_one(spark, tmp_path):
+    from marketlens.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path))
+    wh.publish("numbers", "all", spark.range(3))
+    before = wh.served("numbers", "all", "id long")
+    wh.publish("numbers", "all", spark.range(5))
+    assert (before.count(), wh.served("numbers", "all", "id long").count()) == (3, 5)
