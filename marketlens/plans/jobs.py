@@ -66,14 +66,16 @@ def loaded_warehouse(spark: SparkSession, folder: str, as_of: datetime = DEFAULT
 
 
 # Stage -------------------------------------------------------------------------------------
-def stage_crypto_append(spark: SparkSession, folder: str) -> DataFrame:
+def stage_crypto_append(spark: SparkSession, folder: str,
+                        load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Valid coin tickers appended to the crypto stage (NULL id or symbol quarantined)."""
-    return staged_warehouse(spark, folder).stage("crypto")
+    return staged_warehouse(spark, folder, load_time).stage("crypto")
 
 
-def stage_stock_append(spark: SparkSession, folder: str) -> DataFrame:
+def stage_stock_append(spark: SparkSession, folder: str,
+                       load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Valid stock bars appended to the stock stage (NULL symbol or bar time quarantined)."""
-    return staged_warehouse(spark, folder).stage("stock")
+    return staged_warehouse(spark, folder, load_time).stage("stock")
 
 
 def stage_freshness(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
@@ -155,9 +157,18 @@ def stock_fact_rows(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_
     return fact_ops.public(fact_ops.stock_fact_rows(wh.stage("stock"), dim, as_of, lookback))
 
 
-def intraday_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table after a backfill load of both feeds into an empty warehouse."""
-    return fact_ops.public(loaded_warehouse(spark, folder).facts())
+def intraday_load(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
+                  lookback: timedelta | None = None) -> DataFrame:
+    """The fact table after one load of both feeds into an empty warehouse.
+
+    With `lookback`, only rows ingested after as_of - lookback are loaded; None loads all.
+    """
+    if lookback is None:
+        return fact_ops.public(loaded_warehouse(spark, folder).facts())
+    wh = Warehouse(spark, storage.new_root(spark, "load"), stage_from=staged_warehouse(spark, folder))
+    wh.seed_dim(read_input(spark, folder, "warehouse_assets"))
+    wh.load_intraday(as_of, lookback)
+    return fact_ops.public(wh.facts())
 
 
 def _by_natural_key(dim: DataFrame, facts: DataFrame) -> DataFrame:
@@ -241,21 +252,24 @@ def price_series(spark: SparkSession, folder: str, asset_type: str = "stock",
     return series.price_series(dim, facts, asset_type, symbol, date_from, date_to, last_seen=wh.last_seen())
 
 
-def price_series_fallback(spark: SparkSession, folder: str) -> DataFrame:
-    """Stocks without data in the last seven days, with their moved range and prices."""
+def price_series_fallback(spark: SparkSession, folder: str, date_from: datetime | None = None,
+                          date_to: datetime | None = None) -> DataFrame:
+    """Stocks without data in the range (default: the last seven days), with their moved range and prices."""
     wh = loaded_warehouse(spark, folder)
-    return series.price_series_fallback(wh.dim(), wh.facts(), last_seen=wh.last_seen())
+    return series.price_series_fallback(wh.dim(), wh.facts(), date_from, date_to, last_seen=wh.last_seen())
 
 
-def price_series_bulk(spark: SparkSession, folder: str) -> DataFrame:
-    """Every asset's price series over the last seven days, with the stock fallback."""
+def price_series_bulk(spark: SparkSession, folder: str, date_from: datetime | None = None,
+                      date_to: datetime | None = None) -> DataFrame:
+    """Every asset's price series (default: over the last seven days), with the stock fallback."""
     wh = loaded_warehouse(spark, folder)
-    return series.price_series_bulk(wh.dim(), wh.facts(), last_seen=wh.last_seen())
+    return series.price_series_bulk(wh.dim(), wh.facts(), date_from, date_to, last_seen=wh.last_seen())
 
 
-def price_series_nested(spark: SparkSession, folder: str) -> DataFrame:
+def price_series_nested(spark: SparkSession, folder: str, date_from: datetime | None = None,
+                        date_to: datetime | None = None) -> DataFrame:
     """Every asset's price series as one row with its ordered points."""
-    return series.nest_points(price_series_bulk(spark, folder))
+    return series.nest_points(price_series_bulk(spark, folder, date_from, date_to))
 
 
 def catalogue_symbol_text(assets: DataFrame) -> DataFrame:
@@ -266,17 +280,23 @@ def catalogue_symbol_text(assets: DataFrame) -> DataFrame:
         F.concat_ws(",", F.array_sort(F.collect_set(piece)), F.lit("")).alias("symbols"))
 
 
-def indexed_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Base-100 comparison of the symbols of the existing asset table, typed loosely."""
+def indexed_comparison(spark: SparkSession, folder: str, symbols: str | None = None,
+                       date_from: datetime | None = None,
+                       date_to: datetime | None = None) -> DataFrame:
+    """Base-100 comparison of the comma-separated `symbols` (default: those of the existing
+    asset table, typed loosely)."""
     wh = loaded_warehouse(spark, folder)
+    if symbols is not None:
+        return series.compare_symbols(wh.dim(), wh.facts(), symbols, date_from, date_to)
     texts = catalogue_symbol_text(read_input(spark, folder, "warehouse_assets"))
-    return series.indexed_comparison(wh.dim(), wh.facts(), series.wanted_symbols(texts))
+    return series.indexed_comparison(wh.dim(), wh.facts(), series.wanted_symbols(texts), date_from, date_to)
 
 
-def indexed_comparison_all(spark: SparkSession, folder: str) -> DataFrame:
-    """Base-100 comparison of every asset over the last seven days."""
+def indexed_comparison_all(spark: SparkSession, folder: str, date_from: datetime | None = None,
+                           date_to: datetime | None = None) -> DataFrame:
+    """Base-100 comparison of every asset (default: over the last seven days)."""
     wh = loaded_warehouse(spark, folder)
-    return series.indexed_comparison(wh.dim(), wh.facts(), None)
+    return series.indexed_comparison(wh.dim(), wh.facts(), None, date_from, date_to)
 
 
 # Movers ------------------------------------------------------------------------------------
@@ -290,29 +310,34 @@ def _movers(spark, folder, scope, by="abs", n=DEFAULT_TOP_N, as_of=DEFAULT_AS_OF
     return movers.top_movers(daily_as_of(wh, as_of), wh.dim(), scope, n, by)
 
 
-def top_movers_crypto(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten coins with the largest latest daily moves."""
-    return _movers(spark, folder, "crypto")
+def top_movers_crypto(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
+                      n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The n coins with the largest latest daily moves."""
+    return _movers(spark, folder, "crypto", n=n, as_of=as_of)
 
 
-def top_movers_stock(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten stocks with the largest latest daily moves."""
-    return _movers(spark, folder, "stock")
+def top_movers_stock(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
+                     n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The n stocks with the largest latest daily moves."""
+    return _movers(spark, folder, "stock", n=n, as_of=as_of)
 
 
-def top_movers_all(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten largest latest daily moves of both types, with the signed return."""
-    return _movers(spark, folder, "all")
+def top_movers_all(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
+                   n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The n largest latest daily moves of both types, with the signed return."""
+    return _movers(spark, folder, "all", n=n, as_of=as_of)
 
 
-def top_movers_gainers(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten largest positive latest daily returns."""
-    return _movers(spark, folder, "all", "gainers")
+def top_movers_gainers(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
+                       n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The n largest positive latest daily returns."""
+    return _movers(spark, folder, "all", "gainers", n=n, as_of=as_of)
 
 
-def top_movers_losers(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten most negative latest daily returns."""
-    return _movers(spark, folder, "all", "losers")
+def top_movers_losers(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
+                      n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The n most negative latest daily returns."""
+    return _movers(spark, folder, "all", "losers", n=n, as_of=as_of)
 
 
 def top_movers_history(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -394,12 +419,14 @@ def dashboard_panels(spark: SparkSession, folder: str) -> DataFrame:
     return panels.dashboard_panels(scoped_movers(spark, folder))
 
 
-def snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_refresh(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
+                     n: int = DEFAULT_TOP_N) -> DataFrame:
     """The five served results recomputed and stored; the three movers scopes read back."""
     wh = loaded_warehouse(spark, folder)
     with _LOCK:
-        out = refresh_snapshots(wh, DEFAULT_AS_OF, DEFAULT_TOP_N, wh.daily_as_of(DEFAULT_AS_OF))
-        wh.movers_served = True
+        out = refresh_snapshots(wh, as_of, n, wh.daily_as_of(as_of))
+        # The panels show the default results and renew them after any others.
+        wh.movers_served = (as_of, n) == (DEFAULT_AS_OF, DEFAULT_TOP_N)
     return out
 
 
@@ -496,22 +523,24 @@ def _feed_path(folder: str, feed: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def _stream_stage(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+def _stream_stage(spark: SparkSession, folder: str, feed: str, load_time: datetime) -> DataFrame:
     from marketlens.streaming import run_stage_stream
 
     wh = Warehouse(spark, storage.new_root(spark, f"stream-stage-{feed}"))
-    run_stage_stream(wh, feed, _feed_path(folder, feed), wh.path("_checkpoints", "stage", feed))
+    run_stage_stream(wh, feed, _feed_path(folder, feed), wh.path("_checkpoints", "stage", feed), load_time)
     return wh.stage(feed)
 
 
-def stream_stage_crypto(spark: SparkSession, folder: str) -> DataFrame:
+def stream_stage_crypto(spark: SparkSession, folder: str,
+                        load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Coin tickers appended to the crypto stage from a file stream, invalid rows quarantined."""
-    return _stream_stage(spark, folder, "crypto")
+    return _stream_stage(spark, folder, "crypto", load_time)
 
 
-def stream_stage_stock(spark: SparkSession, folder: str) -> DataFrame:
+def stream_stage_stock(spark: SparkSession, folder: str,
+                       load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Stock bars appended to the stock stage from a file stream, invalid rows quarantined."""
-    return _stream_stage(spark, folder, "stock")
+    return _stream_stage(spark, folder, "stock", load_time)
 
 
 def streaming_warehouse(spark: SparkSession, folder: str):
