@@ -84,12 +84,19 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(values), -1)
 
 
+def _distinct(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and for each row the position of its like among them."""
+    places: dict[bytes, int] = {}
+    of = np.array([places.setdefault(row.tobytes(), len(places)) for row in table + 0.0])  # -0.0 becomes 0.0
+    return table[np.unique(of, return_index=True)[1]], of
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = TREES, wanted: int = CANDIDATES) -> DataFrame:
     """The `k` nearest found for each query: query_id, rank (from 1), vec_id, score (the inner product).
 
     Both tables have vec_id and `embedding`. Nearest first, ties to the smaller vec_id. Vectors that aren't
     `usable`, or of another length than the query, take no part, nor do those with the query's own id.
-    Repeated rows of a query count once; repeated vectors are candidates each. Null ids take no part.
+    Repeated rows of a query count once; repeated vectors are ranked each. Null ids take no part.
     """
 
     def prepared(df: DataFrame) -> DataFrame:
@@ -110,10 +117,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = TR
         found: list[list[np.ndarray]] = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]]
         if own.num_rows and asked.num_rows:
             ids, table, points = own["vec_id"].to_numpy(), _matrix(own["embedding"]), _matrix(asked["embedding"])
+            # Copies count as one candidate, or a vector with many of them would end the search before others are found.
+            table, of = _distinct(table)
             forest = Forest(table, trees)
             for query_id, query, point, at in zip(asked["vec_id"].to_numpy(), asked["query"].to_numpy(), points, forest.search(points, wanted + 1)):
-                at = at[ids[at] != query_id]
-                score = table[at] @ point
+                chosen, scores = np.zeros(len(table), dtype=bool), np.zeros(len(table))
+                chosen[at], scores[at] = True, table[at] @ point
+                at = np.flatnonzero(chosen[of] & (ids != query_id))
+                score = scores[of[at]]
                 if len(at) > k:  # all that tie with the last one stay for the sort
                     near = score >= np.partition(score, -k)[-k]
                     at, score = at[near], score[near]

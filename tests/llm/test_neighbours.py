@@ -52,6 +52,19 @@ def test_recall_of_the_forest():
     assert np.mean([len(f) for f in found]) < len(table) / 2
 
 
+def test_many_copies_of_a_vector_hide_no_neighbours(spark):
+    rng = np.random.default_rng(4)
+    table = rng.standard_normal((4000, 16)).astype(np.float32)
+    table /= np.linalg.norm(table, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(table)] + [(i, table[0].tolist(), 0) for i in range(4000, 8000)]
+    asked = [r for r in rows[1:1001] if np.dot(r[1], table[0]) < 0.4]  # the copies aren't among their nearest
+    found = by_query(neighbours.nearest(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(asked, SCHEMA), k=10))
+    scores = table @ table.T
+    true = {q: np.argsort(-np.where(np.arange(4000) == q, -2, scores[q]))[:10] for q, *_ in asked}
+    recall = [np.isin(true[q], found[q]).mean() for q in true]
+    assert min(recall) >= 0.9
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert neighbours.nearest(empty, empty).collect() == []
