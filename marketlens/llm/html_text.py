@@ -31,24 +31,32 @@ MAIN = set("article main content post entry story text articlebody prose".split(
 
 #: Elements whose text is never shown as part of a page.
 UNSHOWN = set("head script style template noscript svg iframe object canvas audio video textarea select".split())
+#: What can stand in a head, besides scripts, styles and the title; the first has text of its own that isn't shown.
+HEAD_TEXT, HEAD = {"noscript", "template", "noframes"}, {"html", "head", "base", "basefont", "bgsound", "link", "meta"}
 #: Elements that run along in the text around them.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: What an element closes when it starts right inside one of these.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-#: Comments and declarations; elements that hold no markup; tags; text.
+#: Comments and declarations; starts of elements that hold no markup; tags; text.
 TOKENS = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*> | <(?P<raw>script|style|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
+    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*> | <(?P<raw>script|style|textarea|title)\b(?P<rest>[^>]*)>
     | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:"[^"]*"|'[^']*'|[^'">])*+)> | (?P<text><?[^<]*)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+RAW_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
 ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop|data-part)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 
 TRAINING_PAGES = 400
 SWITCH = 2.0  # log-odds that it takes to leave main text within main text
 
 
+def _self_closed(attributes: str) -> bool:
+    """Whether a tag ends in a slash of its own, not one that belongs to a value without quotes."""
+    return attributes.endswith("/") and not re.search(r"=\s*[^\s\"]\S*\Z", re.sub(r""""[^"]*"|'[^']*'""", '""', attributes))
+
+
 class Page:
     """The block elements of a page in document order, and its text in pieces, each with its element."""
 
@@ -56,14 +64,28 @@ class Page:
         self.parent, self.names, self.tags, self.label = [-1], [[]], ["#page"], [None]
         self.pieces: list[tuple[int, str, bool]] = []  # element, text, whether in a link
         open_, link, unshown = [0], False, []
-        for token in TOKENS.finditer(source):
+        at = 0
+        while at < len(source):
+            token = TOKENS.match(source, at)
+            at = token.end()
             text, tag = token["text"], (token["tag"] or "").lower()
+            if unshown == ["head"]:  # its end tag may be left out, and that of the body's start too
+                if tag in HEAD_TEXT | HEAD and not token["end"]:
+                    unshown += {tag} & HEAD_TEXT
+                    continue
+                if (text and not text.isspace()) or (tag and (not token["end"] or tag == "body")):
+                    unshown.clear()
             if text:
                 if not unshown:
                     self.pieces.append((open_[-1], html.unescape(text) if "&" in text else text, link))
-            elif not tag:
+            elif token["raw"]:
+                # Within a drawing these can be self-closed, elsewhere the slash means nothing.
+                if not (unshown[-1:] == ["svg"] and _self_closed(token["rest"])):
+                    end = RAW_ENDS[token["raw"].lower()].search(source, at)
+                    at = end.end() if end else len(source)
+            elif not tag or (tag == "svg" and not token["end"] and _self_closed(token["attrs"])):
                 continue
-            elif unshown and not (unshown == ["head"] and tag == "body"):
+            elif unshown:
                 if tag == unshown[-1]:
                     unshown.pop() if token["end"] else unshown.append(tag)
             elif tag == "a":
@@ -81,7 +103,6 @@ class Page:
             elif tag in UNSHOWN:
                 unshown.append(tag)
             else:
-                unshown.clear()
                 closes = CLOSES.get(tag, ())
                 while self.tags[open_[-1]] == "p" or self.tags[open_[-1]] in closes:
                     open_.pop()

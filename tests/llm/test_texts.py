@@ -145,3 +145,15 @@ def test_main_text_of_pages(spark, data_root):
     plain = F.trim(F.regexp_replace(F.regexp_replace(inside, "<[^>]+>", " "), r"\s+", " "))
     checked = pages.where("html not like '%&%;%</article>%'").select(html_text.extract(F.col("html"), trees).alias("a"), plain.alias("b")).collect()
     assert len(checked) > 100 and np.mean([r.a == r.b for r in checked]) >= 0.99
+
+
+def test_text_after_elements_without_an_end_tag_is_kept():
+    def shown(source):
+        return " ".join("".join(text for _, text, _ in html_text.Page(source).pieces).split())
+
+    assert shown('<p>a<svg class="x=y"/>b<svg/>c<svg width=1 />d</p><p>e') == "abcd e"
+    assert shown("<p>a<svg><svg/><style/><text>no</text></svg>b<svg width=1/>no</svg>c<script src=x />no</script>d") == "abcd"
+    head = "<html><head lang=en><head><meta charset=utf-8><title>no</title><noscript><img src=x>no</noscript>\n<link href=x />"
+    for start in ("", "</head>", "<body>", "</head><body>"):
+        assert shown(head + start + "<p>a</p>b") == "a b"
+        assert shown(head + start + "a <b>b</b>") == "a b"
