@@ -16,9 +16,12 @@ from marketlens.llm.storage import stored
 MASKS = ("11111", "1101011", "110010101")
 WINDOW = 16
 SIMILARITY = 0.8
-#: Seeds of the benchmark that are broadcast at a time (some 10 MB); a larger benchmark takes several passes.
+#: Seeds of the benchmark that are broadcast at a time (some 10 MB: four numbers each); a larger benchmark takes several passes.
 SEEDS_AT_A_TIME = 200_000
 
+#: Words of an item that are compared at a time, with a window more on either side; longer items take several.
+STRETCH = 256
+
 
 def word_hashes(text: Column) -> Column:
     """Hashes of a text's words: runs of letters and digits, in lower case."""
@@ -52,7 +55,10 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, keys: list[str], t
     one, under their smallest id. Equal rows of `keys` count as one document.
     """
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).groupBy("item").agg(F.min("item_id").alias("item_id"))
-    seeds = stored(_with_seeds(items, "item").where("seed is not null"), "benchmark-seeds")
+    # Seeds and hits carry only a hash of their item's words; the words join the hits at the end.
+    items = stored(items.withColumn("of", F.xxhash64("item")), "benchmark-items")
+    seeds = _with_seeds(items.select("of", "item"), "item").where("seed is not null")
+    seeds = stored(seeds.select("seed", "of", F.size("item").alias("n"), F.col("at").alias("item_at")), "benchmark-seeds")
     passes = -(-seeds.count() // SEEDS_AT_A_TIME) or 1
 
     rows = documents.select(*keys, word_hashes(F.col(text)).alias("words"))
@@ -60,17 +66,18 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, keys: list[str], t
     found = None
     for n in range(passes):
         part = seeds.where(F.pmod(F.hash("seed"), F.lit(passes)) == n) if passes > 1 else seeds
-        part = part.select("seed", "item_id", "item", F.col("at").alias("item_at"))
         hits = places.join(F.broadcast(part), "seed")
         found = hits if found is None else found.unionByName(hits)
-    # The words of both, aligned at the hit, as far as both go; hits with the same alignment are one case.
-    skipped = F.greatest(F.col("item_at") - F.col("at"), F.lit(0))
-    doc = F.slice("words", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)) + 1, F.size("item") - skipped)
-    found = found.select(*keys, "item_id", "item", skipped.alias("skipped"), doc.alias("doc"), (F.col("at") - F.col("item_at")).alias("shift"))
+    # The words of both, aligned at the hit, as far as windows around it go; hits with the same alignment are one case.
+    shift, stretch = F.col("at") - F.col("item_at"), F.col("item_at") - F.col("item_at") % STRETCH
+    start = F.greatest(stretch - window, -shift, F.lit(0))
+    found = found.select(*keys, "of", "n", "words", shift.alias("shift"), start.alias("start"), (F.least("n", stretch + STRETCH + window) - start).alias("length"))
+    found = found.select(*keys, "of", "n", "shift", "start", "length", F.slice("words", F.col("start") + F.col("shift") + 1, F.col("length")).alias("doc"))
     found = (
-        found.groupBy(*keys, "item_id", "shift", F.xxhash64("doc").alias("said"))
-        .agg(F.count("*").alias("hits"), F.first("doc").alias("doc"), F.first("item").alias("item"), F.first("skipped").alias("skipped"))
-        .select(*keys, "item_id", "hits", F.size("item").alias("n"), F.slice("item", F.col("skipped") + 1, F.size("item")).alias("item"), "doc")
+        found.groupBy(*keys, "of", "n", "shift", "start", "length", F.xxhash64("doc").alias("said"))
+        .agg(F.count("*").alias("hits"), F.first("doc").alias("doc"))
+        .join(items, "of")
+        .select(*keys, "item_id", "hits", "n", F.slice("item", F.col("start") + 1, F.col("length")).alias("item"), "doc")
     )
     same = F.zip_with("item", "doc", lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
     width = F.least(F.col("n"), F.lit(window))
@@ -91,6 +98,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, keys: list[str], t
         found.withColumn("same", same)
         .withColumn("overlap", best / width)
         .where(F.col("overlap") >= similarity)
+        .select(*keys, "item_id", "overlap", "hits")
+        .repartition(*keys, "item_id")  # frees the join from keeping all hits of an item together
         .groupBy(*keys, "item_id")
         .agg(F.max("overlap").alias("overlap"), F.sum("hits").alias("hits"))
     )

@@ -34,6 +34,21 @@ def test_large_benchmarks_take_several_passes(spark, monkeypatch):
     assert [r.doc_id for r in decontamination.find_passages(docs, benchmark, ["doc_id"]).collect()] == [1]
 
 
+def test_seeds_hold_no_words_of_their_items(spark, monkeypatch):
+    kept = {}
+
+    def stored(df, label):
+        kept[label] = df
+        return df
+
+    monkeypatch.setattr(decontamination, "stored", stored)
+    long = " ".join(f"w{i}" for i in range(20_000))
+    docs = spark.createDataFrame([(1, "so " + long), (2, ITEM)], "doc_id long, text string")
+    found = decontamination.find_passages(docs, spark.createDataFrame([(1, long)], "item_id long, text string"), ["doc_id"])
+    assert [(r.doc_id, r.item_id, r.overlap) for r in found.collect()] == [(1, 1, 1.0)]
+    assert {t for _, t in kept["benchmark-seeds"].dtypes} == {"bigint", "int"}
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert decontamination.find_passages(docs, items, ["doc_id"]).collect() == []
