@@ -29,11 +29,12 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
 """
 
-#: Public license notices and texts as templates, by SPDX identifier.
-TEMPLATES = {
+#: Public license notices and texts as templates, by SPDX identifier; some have several wordings.
+TEMPLATES: dict[str, str | tuple[str, ...]] = {
     "GPL-2.0": "GNU General Public License <<optional>>as published by the Free Software Foundation either<</optional>> version 2",
     "GPL-3.0": "GNU General Public License <<optional>>as published by the Free Software Foundation either<</optional>> version 3",
-    "LGPL": "GNU <<any 1-1>> General Public License",
+    "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License"),
+    "AGPL": "GNU Affero General Public License",
     "Apache-2.0": "Apache License <<optional>>the<</optional>> Version 2.0",
     "CC-BY-4.0": "CC BY 4.0",
     "CC-BY-SA-4.0": "CC BY SA 4.0",
@@ -157,14 +158,15 @@ class Automaton:
             active, upto = {}, at
 
 
-def find_licenses(text: Column, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> Column:
+def find_licenses(text: Column, phrases: dict[str, str] = PHRASES, templates: dict[str, str | tuple[str, ...]] = TEMPLATES) -> Column:
     """A struct of what a text says of licenses; null texts count as empty.
 
     n_words: its words; places: {label, start, end} of all phrases, by start; labels: those of matched
     templates, distinct and sorted; covered: the share of the text's words in matched wording, 0 to 1.
     """
     named = {f"phrase {label}": label for label in phrases}
-    both = [*((f"phrase {label}", p) for label, p in phrases.items()), *templates.items()]
+    both = [*((f"phrase {label}", p) for label, p in phrases.items())]
+    both += [(label, t) for label, wordings in templates.items() for t in ([wordings] if isinstance(wordings, str) else wordings)]
     automaton = Automaton(both)
     place = pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
     result = pa.struct([("n_words", pa.int64()), ("places", pa.list_(place)), ("labels", pa.list_(pa.string())), ("covered", pa.float64())])

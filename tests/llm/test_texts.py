@@ -31,6 +31,16 @@ def test_license_places_and_templates(spark):
     assert [p.start for p in found[7].places] == [49_999]
 
 
+def labels_of(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.f.labels for r in docs.select("doc_id", licenses.find_licenses(F.col("text")).alias("f")).orderBy("doc_id").collect()]
+
+
+def test_the_word_that_names_a_gnu_license_has_to_match(spark):
+    texts = [f"the GNU {name} General Public License" for name in ("Lesser", "Library", "Affero", "Other")]
+    assert labels_of(spark, texts) == [["LGPL"], ["LGPL"], ["AGPL"], []]
+
+
 def test_bad_templates_are_refused():
     for template in ("<<any 0-3>> text", "<<optional>>a<</optional>> b c", "a <<optional>> b"):
         with pytest.raises((ValueError, IndexError)):
