@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import product
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,6 +30,19 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
 """
 
+_TERMS = {"BY": ["Attribution"], "NC": ["NonCommercial", "Non Commercial"], "SA": ["ShareAlike", "Share Alike"], "ND": ["NoDerivatives", "NoDerivs", "No Derivatives"]}
+
+
+def _creative_commons(terms: str, version: str) -> tuple[str, ...]:
+    """The short name and the spelled-out ones."""
+    names = product(*(_TERMS[t] for t in terms.split()))
+    return f"CC {terms} {version}", *(f"Creative Commons {' '.join(n)} <<optional>>License<</optional>> {version}" for n in names)
+
+
+def _versioned(name: str, version: str) -> tuple[str, ...]:
+    return f"{name} <<optional>>Version<</optional>> {version}", f"{name} v {version}", f"{name} v{version}"
+
+
 #: Public license notices and texts as templates, by SPDX identifier; some have several wordings.
 TEMPLATES: dict[str, str | tuple[str, ...]] = {
     "GPL-2.0": "GNU General Public License <<optional>>as published by the Free Software Foundation either<</optional>> version 2",
@@ -36,12 +50,15 @@ TEMPLATES: dict[str, str | tuple[str, ...]] = {
     "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License"),
     "AGPL": "GNU Affero General Public License",
     "Apache-2.0": "Apache License <<optional>>the<</optional>> Version 2.0",
-    "CC-BY-4.0": "CC BY 4.0",
-    "CC-BY-SA-4.0": "CC BY SA 4.0",
-    "CC-BY-NC-4.0": "CC BY NC 4.0",
-    "CC-BY-ND-4.0": "CC BY ND 4.0",
-    "CC-BY-NC-SA-4.0": "CC BY NC SA 4.0",
-    "CC-BY-NC-ND-4.0": "CC BY NC ND 4.0",
+    **{f"CC-{t.replace(' ', '-')}-{v}": _creative_commons(t, v) for t in ("BY", "BY SA", "BY NC", "BY ND", "BY NC SA", "BY NC ND") for v in ("1.0", "2.0", "2.5", "3.0", "4.0")},
+    "CC0-1.0": ("CC0", "Creative Commons Zero"),
+    "MPL-1.1": _versioned("Mozilla Public License", "1.1"),
+    "MPL-2.0": _versioned("Mozilla Public License", "2.0"),
+    "EPL-1.0": _versioned("Eclipse Public License", "1.0"),
+    "EPL-2.0": _versioned("Eclipse Public License", "2.0"),
+    "BSL-1.0": _versioned("Boost Software License", "1.0"),
+    "Artistic-2.0": _versioned("Artistic License", "2.0"),
+    "Unlicense": "free and unencumbered software released into the public domain",
     "MIT": """
         Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the <<any 1-3>>), to deal in the <<any 1-3>> without restriction, including without

@@ -41,6 +41,11 @@ def test_the_word_that_names_a_gnu_license_has_to_match(spark):
     assert labels_of(spark, texts) == [["LGPL"], ["LGPL"], ["AGPL"], []]
 
 
+def test_other_names_and_versions_of_licenses(spark):
+    texts = ["Creative Commons Attribution 4.0 International License", "CC BY-SA 3.0", "Creative Commons Attribution-NonCommercial-NoDerivs 2.5", "Mozilla Public License, v. 2.0", "CC0 1.0"]
+    assert labels_of(spark, texts) == [["CC-BY-4.0"], ["CC-BY-SA-3.0"], ["CC-BY-NC-ND-2.5"], ["MPL-2.0"], ["CC0-1.0"]]
+
+
 def test_bad_templates_are_refused():
     for template in ("<<any 0-3>> text", "<<optional>>a<</optional>> b c", "a <<optional>> b"):
         with pytest.raises((ValueError, IndexError)):
