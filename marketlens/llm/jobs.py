@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import chat, decontamination, html_text, language, licenses, mixing, neighbours, quality, shards, simhash
+from marketlens.llm import chat, collocations, decontamination, html_text, language, licenses, mixing, neighbours, quality, shards, simhash, whitening
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,6 +92,19 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words stand together most."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, a row for each."""
+    found = whitening.whiten(table(spark, folder, "embeddings"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    found = found.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error", parts)
+    return found.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """What is read back from every formatted conversation (conv_id, turn, role, text): sizes and digests."""
     done = chat.format_conversations(chat.reply_chain(conversations))
