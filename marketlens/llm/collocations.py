@@ -33,6 +33,8 @@ KEYS_IN_TASK = 1 << 22
 #: Words of the corpus for each block of the merged filter.
 WORDS_IN_BLOCK = 1 << 21
 MOST_BLOCK_BITS = 20
+#: Parts of a language's phrases that are ranked apart first.
+PARTS = 64
 #: Bits for each frequent phrase in the bitmap that tells tasks which phrases are frequent, and its largest size: 64 MB.
 BITS_FOR_PHRASE, MOST_BITS = 16, 1 << 29
 
@@ -232,6 +234,9 @@ def collocations(documents: DataFrame, text: str = "text", lang: str = "lang", l
     )
     score = F.expr("(1000 * cast(a as decimal(38, 0)) * `all`) div (cast(l as decimal(38, 0)) * r)")
     best = parts.groupBy("lang", "phrase", "a", F.col("all").alias("n")).agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = F.desc("cut.score"), F.desc("a"), F.asc("phrase")
+    # A language's best are among the best of each of its parts, so no task ranks more than those.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS)).alias("part")
+    first = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("rank") <= top)
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

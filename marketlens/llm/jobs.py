@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import chat, collocations, decontamination, html_text, language, licenses, mixing, neighbours, quality, shards, simhash, whitening
+from marketlens.llm import chat, collocations, decontamination, html_text, language, licenses, mixing, neighbours, personal_data, quality, shards, simhash, whitening
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,6 +97,18 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     return collocations.collocations(table(spark, folder, "documents"))
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, cards and phone numbers in every document: how many in usual spelling, and where all are."""
+    documents = table(spark, folder, "documents")
+    found = documents.select("doc_id", personal_data.find(F.col("text"), personal_data.fit(documents)).alias("f"))
+
+    def written(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("f.known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written("f.known"), 256).alias("base_sha256"), written("f.all").alias("spans"))
+
+
 def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The first 32 whitened components of every embedding, a row for each."""
     found = whitening.whiten(table(spark, folder, "embeddings"))
