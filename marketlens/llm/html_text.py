@@ -36,17 +36,22 @@ HEAD_TEXT, HEAD = {"noscript", "template", "noframes"}, {"html", "head", "base",
 #: Elements that run along in the text around them.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Those of them that part the text around them.
+BREAKS = {"br", "hr"}
 #: What an element closes when it starts right inside one of these.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-#: Comments and declarations; starts of elements that hold no markup; tags; text.
+#: An attribute: its name and its value, in which a quote only opens a text right after the equals sign.
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+("[^"]*"|'[^']*'|(?!["'])[^\s>]*+))?+""")
+#: Comments and declarations; tags; text.
 TOKENS = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*> | <(?P<raw>script|style|textarea|title)\b(?P<rest>[^>]*)>
-    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:"[^"]*"|'[^']*'|[^'">])*+)> | (?P<text><?[^<]*)""",
+    rf"""<!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?][^>]*> | </(?![a-z])[^>]*>
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attrs>(?:[\s/]++|{ATTRIBUTE.pattern})*+)> | (?P<text><?[^<]*)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-RAW_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
-ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop|data-part)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+#: Ends of the elements that hold no markup.
+RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+TELLING = ("class", "id", "role", "itemprop", "data-part")
 
 TRAINING_PAGES = 400
 SWITCH = 2.0  # log-odds that it takes to leave main text within main text
@@ -54,16 +59,27 @@ SWITCH = 2.0  # log-odds that it takes to leave main text within main text
 
 def _self_closed(attributes: str) -> bool:
     """Whether a tag ends in a slash of its own, not one that belongs to a value without quotes."""
-    return attributes.endswith("/") and not re.search(r"=\s*[^\s\"]\S*\Z", re.sub(r""""[^"]*"|'[^']*'""", '""', attributes))
+    return attributes.endswith("/") and ATTRIBUTE.sub("", attributes).endswith("/")
 
 
 class Page:
-    """The block elements of a page in document order, and its text in pieces, each with its element."""
+    """The block elements of a page in document order, and its text in pieces, each with its element.
+
+    Text in elements such as `canvas` or `svg` isn't shown. Where such an element is self-closed, or its end tag is
+    missing, it is taken for empty: browsers may hide the rest of the page then, but that text is meant to be read.
+    """
 
     def __init__(self, source: str):
         self.parent, self.names, self.tags, self.label = [-1], [[]], ["#page"], [None]
         self.pieces: list[tuple[int, str, bool]] = []  # element, text, whether in a link
         open_, link, unshown = [0], False, []
+        last_ends: dict[str, int] = {}
+
+        def hides(tag: str) -> bool:
+            if tag not in last_ends:
+                last_ends[tag] = max((m.start() for m in re.finditer(rf"</{tag}(?=[\s/>])", source, re.IGNORECASE)), default=-1)
+            return tag == "head" or (last_ends[tag] > at and not _self_closed(token["attrs"]))
+
         at = 0
         while at < len(source):
             token = TOKENS.match(source, at)
@@ -78,20 +94,24 @@ class Page:
             if text:
                 if not unshown:
                     self.pieces.append((open_[-1], html.unescape(text) if "&" in text else text, link))
-            elif token["raw"]:
+            elif not tag:
+                continue
+            elif tag in RAW_ENDS and not token["end"]:
                 # Within a drawing these can be self-closed, elsewhere the slash means nothing.
-                if not (unshown[-1:] == ["svg"] and _self_closed(token["rest"])):
-                    end = RAW_ENDS[token["raw"].lower()].search(source, at)
+                if not (unshown[-1:] == ["svg"] and _self_closed(token["attrs"])):
+                    end = RAW_ENDS[tag].search(source, at)
                     at = end.end() if end else len(source)
-            elif not tag or (tag == "svg" and not token["end"] and _self_closed(token["attrs"])):
-                continue
             elif unshown:
                 if tag == unshown[-1]:
-                    unshown.pop() if token["end"] else unshown.append(tag)
+                    if token["end"]:
+                        unshown.pop()
+                    elif hides(tag):
+                        unshown.append(tag)
             elif tag == "a":
                 link = not token["end"]
             elif tag in VOID:
-                self.pieces.append((open_[-1], " ", False))
+                if tag in BREAKS:
+                    self.pieces.append((open_[-1], " ", False))
             elif tag in INLINE:
                 continue
             elif token["end"]:
@@ -101,12 +121,13 @@ class Page:
                         break
                 self.pieces.append((open_[-1], " ", False))
             elif tag in UNSHOWN:
-                unshown.append(tag)
+                if hides(tag):
+                    unshown.append(tag)
             else:
                 closes = CLOSES.get(tag, ())
                 while self.tags[open_[-1]] == "p" or self.tags[open_[-1]] in closes:
                     open_.pop()
-                known = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(token["attrs"])} if token["attrs"] else {}
+                known = {k.lower(): v.strip("\"'") for k, v in reversed(ATTRIBUTE.findall(token["attrs"])) if k.lower() in TELLING} if token["attrs"] else {}
                 self.label.append(known.pop("data-part", None))
                 said = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", " ".join(known.values())).lower()
                 self.names.append([tag, *re.findall(r"[a-z]+", said)] if known else [tag])
