@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import decontamination, mixing, quality, shards, simhash
 from marketlens.llm.jobs import table
-from marketlens.llm.storage import stored
+from marketlens.llm.storage import discarding, stored
 
 SHARDS = 24
 
@@ -33,7 +33,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or left out so that their sources reach the mix's shares."""
-    return mixing.repeat(mixing.mix(docs)).select(docs.columns)
+    whole = docs.select(F.struct("*").alias("document"), "source", mixing.count_words().alias("words"))
+    return mixing.repeat(mixing.mix(whole, size=F.col("words"))).select("document.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,8 +52,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """The sharded corpus made from the folder's documents."""
+    """The sharded corpus made from the folder's documents, the only table that stays in the checkpoint folder."""
     docs = table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+    with discarding(spark):
+        for n, (name, stage) in enumerate(STAGES, 1):
+            with discarding(spark):
+                docs = stored(stage(spark, docs, folder), name.replace(" ", "-"), outlive=2 if n == len(STAGES) else 1)
     return docs

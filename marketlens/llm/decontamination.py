@@ -7,17 +7,23 @@ joined with those of the benchmark, and around each hit the aligned words are co
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.rows import free_name
 from marketlens.llm.storage import stored
 
-#: 1: the word counts, 0: any word may stand there.
-MASKS = ("11111", "1101011", "110010101")
+#: Masks, and the fewest and most words of the items they are for. 1: the word counts, 0: any word may stand there.
+#: Wherever a fifth of an item's words is replaced, one of its masks still finds a place without replaced ones.
+MASKS = {"1": (1, 1), "11": (2, 2), "111": (3, 3), "1111": (4, 10), "11011": (5, 10), "10111": (5, 10), "11101": (5, 10)}
+MASKS |= dict.fromkeys(("11111", "1101011", "110010101"), (11, None))
 WINDOW = 16
 SIMILARITY = 0.8
-#: Seeds of the benchmark that are broadcast at a time (some 10 MB: four numbers each); a larger benchmark takes several passes.
-SEEDS_AT_A_TIME = 200_000
+#: Seeds of the benchmark that are broadcast at a time (under 200 MB: five numbers each); a larger benchmark takes several passes.
+SEEDS_AT_A_TIME = 2_000_000
 
 #: Words of an item that are compared at a time, with a window more on either side; longer items take several.
 STRETCH = 256
@@ -29,55 +35,70 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _with_seeds(rows: DataFrame, words: str) -> DataFrame:
+def _with_seeds(rows: DataFrame, words: str, masks: Iterable[str], fitting: bool = False) -> DataFrame:
     """`rows` once per mask and place where it fits into the array `words`, with that place `at` and its `seed`.
 
+    `again` tells whether the same mask, one place earlier, lies over the same words: within a run of one
+    repeated word. With `fitting`, only the masks made for so many words are used.
+
     Places are exploded first and hashed after that, so Spark compiles the hashing together with the join that
     follows, and the arrays are never copied for each place.
     """
+    size = F.size(words)
 
-    def seed(number: int, mask: str) -> Column:
+    def seed(mask: str) -> Column:
+        least, most = MASKS[mask]
+        fits = F.col("at") + len(mask) <= size
+        if fitting:
+            fits &= (size >= least) & (size <= most if most else F.lit(True))
         kept = [F.get(words, F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"]
-        return F.when(F.col("at") + len(mask) <= F.size(words), F.xxhash64(F.lit(number), *kept))
+        same = [F.get(words, F.col("at") + i - 1) == F.get(words, F.col("at") + i) for i in range(len(mask))]
+        again = (F.col("at") > 0) & reduce(Column.__and__, same)
+        return F.struct(F.when(fits, F.xxhash64(F.lit(list(MASKS).index(mask)), *kept)).alias("seed"), again.alias("again"))
 
-    last = F.size(words) - min(map(len, MASKS))
+    last = size - min(map(len, masks), default=1)
     places = rows.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    return places.withColumn("seed", F.explode(F.array(*[seed(n, m) for n, m in enumerate(MASKS)])))
+    seeds = F.array(*map(seed, masks)) if masks else F.array().cast("array<struct<seed: bigint, again: boolean>>")
+    return places.select("*", F.inline(seeds))
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, keys: list[str], text: str = "text", similarity: float = SIMILARITY, window: int = WINDOW) -> DataFrame:
     """Benchmark items that a document repeats: `keys` of the document, item_id, `overlap` and `hits`.
 
     An item counts as repeated where at least `similarity` of `window` neighbouring words (of all its words,
-    if it has fewer) are the same in the document, at the same distances. `overlap` is the largest such
-    share, `hits` the number of seeds that led to it. Items with fewer words than the shortest mask are
-    too short to tell and match nothing; so do null and empty texts. Items with equal words count as
-    one, under their smallest id. Equal rows of `keys` count as one document.
+    if it has fewer) are the same in the document, at the same distances; items of up to four words only match as
+    they are. `overlap` is the largest such share, `hits` the number of seeds that led to it. Null and
+    empty texts match nothing. Of items with equal words, each is reported. Equal rows of `keys` count as one
+    document.
     """
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).groupBy("item").agg(F.min("item_id").alias("item_id"))
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).where(F.size("item") > 0).withColumn("of", F.xxhash64("item"))
+    items = stored(items, "benchmark-items")
+    names, items = items.select("of", "item_id").distinct(), items.select("of", "item").distinct()
+    sizes = items.agg(F.collect_set(F.least(F.size("item"), F.lit(11)))).first()[0]
+    masks = [mask for mask, (least, most) in MASKS.items() if any(least <= n <= (most or n) for n in sizes)]
     # Seeds and hits carry only a hash of their item's words; the words join the hits at the end.
-    items = stored(items.withColumn("of", F.xxhash64("item")), "benchmark-items")
-    seeds = _with_seeds(items.select("of", "item"), "item").where("seed is not null")
-    seeds = stored(seeds.select("seed", "of", F.size("item").alias("n"), F.col("at").alias("item_at")), "benchmark-seeds")
+    seeds = _with_seeds(items, "item", masks, fitting=True).where("seed is not null")
+    seeds = stored(seeds.select("seed", "of", F.size("item").alias("n"), F.col("at").alias("item_at"), F.col("again").alias("item_again")), "benchmark-seeds")
     passes = -(-seeds.count() // SEEDS_AT_A_TIME) or 1
 
-    rows = documents.select(*keys, word_hashes(F.col(text)).alias("words"))
-    places = _with_seeds(rows, "words")
+    document = F.struct(*keys).alias("document")
+    places = _with_seeds(documents.select(document, word_hashes(F.col(text)).alias("words")), "words", masks)
     found = None
     for n in range(passes):
         part = seeds.where(F.pmod(F.hash("seed"), F.lit(passes)) == n) if passes > 1 else seeds
-        hits = places.join(F.broadcast(part), "seed")
+        # Where both are within runs of one word, the hit one place earlier has the same alignment.
+        hits = places.join(F.broadcast(part), "seed").where(~(F.col("again") & F.col("item_again")))
         found = hits if found is None else found.unionByName(hits)
-    # The words of both, aligned at the hit, as far as windows around it go; hits with the same alignment are one case.
+    # The words of both, aligned at the hit, as far as windows around it go; hits that put the same words side by side are one case.
     shift, stretch = F.col("at") - F.col("item_at"), F.col("item_at") - F.col("item_at") % STRETCH
     start = F.greatest(stretch - window, -shift, F.lit(0))
-    found = found.select(*keys, "of", "n", "words", shift.alias("shift"), start.alias("start"), (F.least("n", stretch + STRETCH + window) - start).alias("length"))
-    found = found.select(*keys, "of", "n", "shift", "start", "length", F.slice("words", F.col("start") + F.col("shift") + 1, F.col("length")).alias("doc"))
+    found = found.select("document", "of", "n", "words", shift.alias("shift"), start.alias("start"), (F.least("n", stretch + STRETCH + window) - start).alias("length"))
+    found = found.select("document", "of", "n", "start", "length", F.slice("words", F.col("start") + F.col("shift") + 1, F.col("length")).alias("doc"))
     found = (
-        found.groupBy(*keys, "of", "n", "shift", "start", "length", F.xxhash64("doc").alias("said"))
+        found.groupBy("document", "of", "n", "start", "length", F.xxhash64("doc").alias("said"))
         .agg(F.count("*").alias("hits"), F.first("doc").alias("doc"))
         .join(items, "of")
-        .select(*keys, "item_id", "hits", "n", F.slice("item", F.col("start") + 1, F.col("length")).alias("item"), "doc")
+        .select("document", "of", "hits", "n", F.slice("item", F.col("start") + 1, F.col("length")).alias("item"), "doc")
     )
     same = F.zip_with("item", "doc", lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
     width = F.least(F.col("n"), F.lit(window))
@@ -98,17 +119,19 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, keys: list[str], t
         found.withColumn("same", same)
         .withColumn("overlap", best / width)
         .where(F.col("overlap") >= similarity)
-        .select(*keys, "item_id", "overlap", "hits")
-        .repartition(*keys, "item_id")  # frees the join from keeping all hits of an item together
-        .groupBy(*keys, "item_id")
+        .select("document", "of", "overlap", "hits")
+        .repartition("document", "of")  # frees the join from keeping all hits of an item together
+        .groupBy("document", "of")
         .agg(F.max("overlap").alias("overlap"), F.sum("hits").alias("hits"))
+        .join(names, "of")
+        .select("document.*", "item_id", "overlap", "hits")
     )
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """`documents` without those that repeat a benchmark passage, as `find_passages` tells it."""
     # Whether a text repeats a passage depends on the text alone, so it is its own key.
-    key = {"_a": F.xxhash64(F.col(text)), "_b": F.xxhash64(F.lit("second"), F.col(text))}
-    keyed = documents.withColumns(key)
-    leaked = stored(find_passages(keyed, benchmark, ["_a", "_b"], text).select("_a", "_b").distinct(), "leaked-texts")
-    return keyed.join(leaked, ["_a", "_b"], "left_anti").drop("_a", "_b")
+    a, b = free_name(documents, "text_a"), free_name(documents, "text_b")
+    keyed = documents.withColumns({a: F.xxhash64(F.col(text)), b: F.xxhash64(F.lit("second"), F.col(text))})
+    leaked = stored(find_passages(keyed, benchmark, [a, b], text).select(a, b).distinct(), "leaked-texts")
+    return keyed.join(leaked, [a, b], "left_anti").drop(a, b)

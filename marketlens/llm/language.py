@@ -200,7 +200,10 @@ def fit(documents: DataFrame, text: str = "text", lang: str = "lang", key: str =
     labelled = documents.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     draw = F.xxhash64(F.col(key).cast("string"), F.lit("language"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = labelled.select(F.col(lang).alias("lang"), draw.alias("draw")).distinct()
+    # A first cut by the size of each language, so that not every task's smallest hashes are ranked together.
+    sizes = stored(labelled.groupBy(F.col(lang).alias("lang")).agg(F.least(F.lit(1.0), 4 * per_language / F.count("*")).alias("share")), "languages")
+    first = (F.col("draw") / 2.0**64 + 0.5) <= F.col("share")
+    drawn = labelled.select(F.col(lang).alias("lang"), draw.alias("draw")).join(F.broadcast(sizes), "lang").where(first).select("lang", "draw").distinct()
     upto = stored(drawn.withColumn("rank", rank).where(F.col("rank") <= per_language).groupBy("lang").agg(F.max("draw").alias("upto")), "language-sample")
     parts = F.filter(F.split(F.col("text"), r"[.!?\n]+"), lambda s: F.length(s) > 1)
     step = F.greatest(F.ceil(F.size("parts") / sentences), F.lit(1))

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.rows import row_hash, set_aside
 from marketlens.llm.storage import stored
 
 MAX_COPIES = 2
@@ -113,12 +114,11 @@ def mix(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: floa
     wherever the running sum of rates passes a half, so a source ends within about BIG of its target.
 
     Null texts have size 0, and null sources are one source. Fully equal rows are interchangeable. An empty
-    table gives an empty result. Input columns named like an added one are replaced.
+    table gives an empty result. Input columns named like an added one get an underscore after their name.
     """
     size = count_words() if size is None else size
-    kept = [c for c in documents.columns if c.lower() not in ("size", "source_size", "target", "rate", "copies")]
-    parts = [p for c in documents.columns for p in (F.col(c), F.col(c).isNull())]
-    rows = documents.select(F.struct(*kept).alias("row"), F.col("source").alias("source"), size.alias("size"), F.xxhash64(*parts).alias("place"))
+    kept = set_aside(documents, ("size", "source_size", "target", "rate", "copies"))
+    rows = documents.select(F.struct(*kept).alias("row"), F.col("source").alias("source"), size.alias("size"), row_hash(documents).alias("place"))
     slim = stored(rows.select("source", "size", "place"), "mixing-sizes")
 
     def with_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:

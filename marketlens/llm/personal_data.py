@@ -249,7 +249,10 @@ def train(samples: list[tuple[str, list[Span]]], rounds: int = 8, seed: int = 0)
 def fit(documents: DataFrame, text: str = "text", most: int = DOCUMENTS) -> Tagger:
     """A tagger trained on passages of up to `most` documents (those whose texts have the smallest hashes), with
     made-up personal data in them. An empty table still gives a tagger: the spans then stand alone."""
-    texts = documents.where(F.length(text) > 0).select(F.substring(text, 1, 2000).alias("text"), F.xxhash64(text).alias("draw"))
+    draw = F.pmod(F.xxhash64(text), F.lit(1 << 30))
+    # Only so many documents come near the driver that the smallest hashes are surely among them.
+    near = (1 << 30) * min(1.0, 4 * most / max(1, documents.count()))
+    texts = documents.where((F.length(text) > 0) & (draw <= near)).select(F.substring(text, 1, 2000).alias("text"), draw.alias("draw"))
     drawn = [row.text for row in texts.orderBy("draw", "text").limit(most).collect()]
     passages = [_SIGNS.sub("", part) for t in drawn for part in (t[at : at + 70] for at in range(0, len(t), 400))]
     return train(made_up(passages))

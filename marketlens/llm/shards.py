@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.rows import row_hash, set_aside
+
 BUCKETS = 1 << 14
 
 
@@ -24,13 +26,11 @@ def shard(documents: DataFrame, shards: int, size: Column | None = None, buckets
 
     A document goes to the shard that holds its middle byte, so no cut is off by more than half a document.
     Reruns give the same shards; fully equal rows are interchangeable. An empty table gives an empty
-    result. Columns of the input that are called `size`, `shard` or `slot` are replaced.
+    result. Columns of the input that are called `size`, `shard` or `slot` get an underscore after their name.
     """
     size = document_bytes() if size is None else size
-    kept = [c for c in documents.columns if c.lower() not in ("size", "shard", "slot")]
-    # The order needs every column: copies of a text differ in their other columns.
-    parts = [p for c in documents.columns for p in (F.col(c), F.col(c).isNull())]
-    place = F.xxhash64(*parts)
+    kept = set_aside(documents, ("size", "shard", "slot"))
+    place = row_hash(documents)  # the order needs every column: copies of a text differ in their other columns
 
     rows = documents.select(
         F.struct(*kept).alias("row"), size.alias("size"), place.alias("place"), F.pmod(place, F.lit(buckets)).alias("bucket")

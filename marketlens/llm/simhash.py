@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
+from marketlens.llm.rows import free_name, row_hash
 from marketlens.llm.storage import stored
 
 SHINGLE = 4
@@ -157,12 +158,13 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
 
 
 def keep_one(documents: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """`documents` with one of each group of near-duplicates: the one with the smallest id (null last)."""
-    parts = [p for c in documents.columns for p in (F.col(c), F.col(c).isNull())]
-    keyed = documents.withColumns({"_a": F.xxhash64(*parts), "_b": F.xxhash64(F.lit("second"), *parts)})
-    order = F.struct(F.col(id).isNull().alias("none"), F.col(id).alias("id"), "_a", "_b")
+    """`documents` with one of each group of near-duplicates: the one with the smallest id (null last). Columns
+    of any name and type are kept; of fully equal rows one is."""
+    a, b = free_name(documents, "row_a"), free_name(documents, "row_b")
+    keyed = documents.withColumns({a: row_hash(documents), b: row_hash(documents, "second")})
+    order = F.struct(F.col(id).isNull().alias("none"), F.col(id).alias("id"), F.col(a).alias("a"), F.col(b).alias("b"))
     rows = keyed.select(order.alias("first"), simhash(F.col(text), shingle).alias("fingerprint"))
     prints = stored(rows.groupBy("fingerprint").agg(F.min("first").alias("first")), "distinct-fingerprints")
-    kept = stored(group_fingerprints(prints, radius).select("first._a", "first._b").distinct(), "kept-documents")
+    kept = stored(group_fingerprints(prints, radius).select(F.col("first.a").alias(a), F.col("first.b").alias(b)).distinct(), "kept-documents")
     # Fully equal rows have the same key, and one of them is enough.
-    return keyed.join(kept, ["_a", "_b"], "left_semi").dropDuplicates(["_a", "_b"]).drop("_a", "_b")
+    return keyed.join(kept, [a, b], "left_semi").dropDuplicates([a, b]).drop(a, b)
