@@ -35,31 +35,26 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _with_seeds(rows: DataFrame, words: str, masks: Iterable[str], fitting: bool = False) -> DataFrame:
+def _with_seeds(rows: DataFrame, words: str, masks: Iterable[str]) -> DataFrame:
     """`rows` once per mask and place where it fits into the array `words`, with that place `at` and its `seed`.
 
-    `again` tells whether the same mask, one place earlier, lies over the same words: within a run of one
-    repeated word. With `fitting`, only the masks made for so many words are used.
-
     Places are exploded first and hashed after that, so Spark compiles the hashing together with the join that
     follows, and the arrays are never copied for each place.
     """
-    size = F.size(words)
 
     def seed(mask: str) -> Column:
-        least, most = MASKS[mask]
-        fits = F.col("at") + len(mask) <= size
-        if fitting:
-            fits &= (size >= least) & (size <= most if most else F.lit(True))
         kept = [F.get(words, F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"]
-        same = [F.get(words, F.col("at") + i - 1) == F.get(words, F.col("at") + i) for i in range(len(mask))]
-        again = (F.col("at") > 0) & reduce(Column.__and__, same)
-        return F.struct(F.when(fits, F.xxhash64(F.lit(list(MASKS).index(mask)), *kept)).alias("seed"), again.alias("again"))
+        return F.when(F.col("at") + len(mask) <= F.size(words), F.xxhash64(F.lit(list(MASKS).index(mask)), *kept))
 
-    last = size - min(map(len, masks), default=1)
+    last = F.size(words) - min(map(len, masks))
     places = rows.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    seeds = F.array(*map(seed, masks)) if masks else F.array().cast("array<struct<seed: bigint, again: boolean>>")
-    return places.select("*", F.inline(seeds))
+    return places.withColumn("seed", F.explode(F.array(*map(seed, masks))))
+
+
+def _in_run(words: str, at: str, length: Column) -> Column:
+    """Whether the `length` words from place `at` on, and the one before them, are one repeated word."""
+    same = [(length <= i) | (F.get(words, F.col(at) + i) == F.get(words, F.col(at) - 1)) for i in range(max(map(len, MASKS)))]
+    return reduce(Column.__and__, same, F.col(at) > 0)
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, keys: list[str], text: str = "text", similarity: float = SIMILARITY, window: int = WINDOW) -> DataFrame:
@@ -75,10 +70,16 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, keys: list[str], t
     items = stored(items, "benchmark-items")
     names, items = items.select("of", "item_id").distinct(), items.select("of", "item").distinct()
     sizes = items.agg(F.collect_set(F.least(F.size("item"), F.lit(11)))).first()[0]
-    masks = [mask for mask, (least, most) in MASKS.items() if any(least <= n <= (most or n) for n in sizes)]
+    masks = [mask for mask, (least, most) in MASKS.items() if any(least <= n <= (most or n) for n in sizes)] or list(MASKS)[-1:]
     # Seeds and hits carry only a hash of their item's words; the words join the hits at the end.
-    seeds = _with_seeds(items, "item", masks, fitting=True).where("seed is not null")
-    seeds = stored(seeds.select("seed", "of", F.size("item").alias("n"), F.col("at").alias("item_at"), F.col("again").alias("item_again")), "benchmark-seeds")
+    seeds = []
+    for mask in masks:
+        least, most = MASKS[mask]
+        fitting = items.where((F.size("item") >= least) & (F.size("item") <= most if most else F.lit(True)))
+        length = F.lit(len(mask))
+        columns = "seed", "of", F.size("item").alias("n"), F.col("at").alias("item_at"), F.when(_in_run("item", "at", length), length).alias("run")
+        seeds.append(_with_seeds(fitting, "item", [mask]).where("seed is not null").select(*columns))
+    seeds = stored(reduce(DataFrame.union, seeds), "benchmark-seeds")
     passes = -(-seeds.count() // SEEDS_AT_A_TIME) or 1
 
     document = F.struct(*keys).alias("document")
@@ -87,7 +88,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, keys: list[str], t
     for n in range(passes):
         part = seeds.where(F.pmod(F.hash("seed"), F.lit(passes)) == n) if passes > 1 else seeds
         # Where both are within runs of one word, the hit one place earlier has the same alignment.
-        hits = places.join(F.broadcast(part), "seed").where(~(F.col("again") & F.col("item_again")))
+        hits = places.join(F.broadcast(part), "seed").where(F.col("run").isNull() | ~_in_run("words", "at", F.col("run")))
         found = hits if found is None else found.unionByName(hits)
     # The words of both, aligned at the hit, as far as windows around it go; hits that put the same words side by side are one case.
     shift, stretch = F.col("at") - F.col("item_at"), F.col("item_at") - F.col("item_at") % STRETCH
