@@ -20,15 +20,20 @@ from marketlens.operators.keyed import first_per_key
 _NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
+# Follows a document while it is parsed; no document holds it.
+_END = "end of document 5d0c2a"
+
+
 def parsed(payload: Column | str) -> Column:
     """The document as a variant; NULL when it is not one valid JSON value.
 
-    The parser stops after a first value, so the document is parsed as one element of an array that ends
-    in a mark: text after it, or a second value, then leaves another number of elements.
+    The parser stops after a first value, so the document is parsed as one element of an array that ends in a
+    mark: text after it, or a second value, then puts something else than the mark in the second place.
     """
     text = F.col(payload) if isinstance(payload, str) else payload
-    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
-    return F.when(F.size(whole) == 2, F.get(whole, F.lit(0)))
+    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))), "$", "array<variant>")
+    ends = F.try_variant_get(F.get(whole, F.lit(1)), "$", "string") == _END
+    return F.when((F.size(whole) == 2) & ends, F.get(whole, F.lit(0)))
 
 
 def _read_repeated_keys(payloads: DataFrame) -> None:

@@ -23,9 +23,10 @@ from marketlens.config import (
     DEFAULT_TOP_N,
     SPAN_START,
 )
-from marketlens.operators import catalog, ingest, latest, movers, panels, quality
-from marketlens.operators import series, snapshots, universe
+from marketlens.operators import alerts, catalog, ingest, latest, movers, panels, performance, quality
+from marketlens.operators import series, snapshots, ticks, universe
 from marketlens.operators import facts as fact_ops
+from marketlens.plans.archive import StageArchive, archive_profile
 from marketlens.plans.refresh import refresh_snapshots, served_movers
 from marketlens.plans.warehouse import Warehouse
 from marketlens.sources import records
@@ -86,6 +87,19 @@ def stage_freshness(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_
                                    as_of, lookback)
 
 
+def stage_archive(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Both stages archived by arrival date: rows staged, rows archived and facts loaded from the archive, per date."""
+    staged = staged_warehouse(spark, folder)
+    stages = {feed: staged.stage(feed) for feed in ("crypto", "stock")}
+    archive = StageArchive(spark, storage.new_root(spark, "stage-archive"))
+    for feed, stage in stages.items():
+        archive.add(feed, stage)
+    wh = Warehouse(spark, storage.new_root(spark, "archive-load"))
+    wh.seed_dim(read_input(spark, folder, "warehouse_assets"))
+    wh.load_rows(archive.rows("crypto"), archive.rows("stock"), as_of)
+    return archive_profile(stages, archive, wh.facts_stored())
+
+
 def stage_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Exact repeated rows in every landing table."""
     names = ["crypto_tickers", "stock_ohlcv", "stock_universe_raw", "stock_bars", "stock_quotes",
@@ -430,6 +444,18 @@ def snapshot_refresh(spark: SparkSession, folder: str, as_of: datetime = DEFAULT
     return out
 
 
+def price_outliers(spark: SparkSession, folder: str, jump: float = ticks.DEFAULT_JUMP) -> DataFrame:
+    """Facts whose close can't be a price, or jumps away from both neighbours."""
+    wh = loaded_warehouse(spark, folder)
+    return ticks.price_outliers(wh.facts(), wh.dim(), jump)
+
+
+def asset_performance(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every asset's change over 7, 30 and 90 days, and its worst fall from a peak."""
+    wh = loaded_warehouse(spark, folder)
+    return performance.asset_performance(daily_as_of(wh, as_of), wh.dim())
+
+
 # Universe and vendor downloads ---------------------------------------------------------------
 def universe_load(spark: SparkSession, folder: str) -> DataFrame:
     """The company export loaded into the stock universe, one row per exact symbol."""
@@ -551,7 +577,7 @@ def streaming_warehouse(spark: SparkSession, folder: str):
     """
     from marketlens.streaming import run_streaming_load
 
-    options = {"keep_daily": True, "track_latest": True, "refresh": True}
+    options = {"keep_daily": True, "track_latest": True, "refresh": True, "alert_from": alerts.DEFAULT_THRESHOLD}
 
     def build():
         wh = Warehouse(spark, storage.new_root(spark, "stream-load"))
@@ -583,6 +609,13 @@ def stream_snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return served_movers(wh)
 
 
+def stream_move_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts of daily moves of five percent or more, as kept by the streaming load."""
+    wh = streaming_warehouse(spark, folder)
+    return wh.alerts().join(wh.dim().select("asset_id", "asset_type", "symbol"), "asset_id").select(
+        "asset_type", "symbol", "started_at", "last_at", "snapshots", "peak_return", "is_open")
+
+
 def stream_latest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's latest poll batch as kept by the streaming load."""
     wh = streaming_warehouse(spark, folder)

@@ -605,3 +605,73 @@ FROM (
   FROM daily_as_of WHERE {_real("return_1d")}
   WINDOW w AS (PARTITION BY asset_id ORDER BY price_date RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)
 ) r JOIN dim a USING (asset_id)""")
+
+# Ticks, performance and alerts -------------------------------------------------------------
+_PRICE = "(close_price > 0 AND lower(CAST(close_price AS VARCHAR)) NOT IN ('nan', 'inf', 'infinity'))"
+PRICE_OUTLIERS_SQL = _add("price_outliers", FACTS, f"""
+, ticks AS (SELECT asset_id, asset_type, symbol, snapshot_ts, close_price, {_PRICE} AS valid FROM named WHERE close_price IS NOT NULL),
+around AS (
+  SELECT *, lag(close_price) OVER in_time AS previous_close, lead(close_price) OVER in_time AS next_close
+  FROM ticks WHERE valid WINDOW in_time AS (PARTITION BY asset_id ORDER BY snapshot_ts)
+)
+SELECT asset_type, symbol, snapshot_ts, close_price, 'invalid' AS reason,
+       CAST(NULL AS DOUBLE) AS previous_close, CAST(NULL AS DOUBLE) AS next_close FROM ticks WHERE NOT valid
+UNION ALL
+SELECT asset_type, symbol, snapshot_ts, close_price, 'spike', previous_close, next_close FROM around
+WHERE previous_close IS NOT NULL AND next_close IS NOT NULL
+  AND (close_price > CAST(1.2 AS DOUBLE) * greatest(previous_close, next_close)
+       OR CAST(1.2 AS DOUBLE) * close_price < least(previous_close, next_close))""")
+
+ASSET_PERFORMANCE_SQL = _add("asset_performance", DAILY, f"""
+, prices AS (SELECT asset_id, price_date, close_price AS close FROM daily_as_of WHERE {_PRICE}),
+last_dates AS (SELECT asset_id, max(price_date) AS last_date FROM prices GROUP BY asset_id),
+spans AS (
+  SELECT asset_id, last_date, arg_max(close, price_date) AS last_close,
+         arg_max(close, price_date) FILTER (WHERE price_date <= last_date - 7) AS c7,
+         arg_max(close, price_date) FILTER (WHERE price_date <= last_date - 30) AS c30,
+         arg_max(close, price_date) FILTER (WHERE price_date <= last_date - 90) AS c90
+  FROM prices JOIN last_dates USING (asset_id) GROUP BY asset_id, last_date
+),
+falls AS (SELECT *, max(close) OVER (PARTITION BY asset_id ORDER BY price_date) AS peak FROM prices),
+worst AS (SELECT asset_id, min(close / peak - 1) AS fall FROM falls GROUP BY asset_id),
+troughs AS (
+  SELECT asset_id, fall, min(price_date) AS trough_date, arg_min(peak, price_date) AS peak
+  FROM falls JOIN worst USING (asset_id) WHERE close / peak - 1 = fall GROUP BY asset_id, fall
+),
+peaks AS (
+  SELECT t.asset_id, t.fall, t.trough_date, min(p.price_date) AS peak_date
+  FROM troughs t JOIN prices p ON p.asset_id = t.asset_id AND p.close = t.peak AND p.price_date <= t.trough_date GROUP BY ALL
+)
+SELECT a.asset_type, a.symbol, a.name, s.last_date, s.last_close, s.last_close / c7 - 1 AS change_7d,
+       s.last_close / c30 - 1 AS change_30d, s.last_close / c90 - 1 AS change_90d, p.fall AS max_drawdown, p.peak_date, p.trough_date
+FROM spans s JOIN peaks p USING (asset_id) JOIN dim a USING (asset_id)""")
+
+STREAM_MOVE_ALERTS_SQL = _add("stream_move_alerts", FACTS, f"""
+, moves AS (
+  SELECT asset_id, asset_type, symbol, snapshot_ts, return_24h AS r, abs(return_24h) >= 0.05 AS large,
+         row_number() OVER (PARTITION BY asset_id ORDER BY snapshot_ts) AS place, count(*) OVER (PARTITION BY asset_id) AS n,
+         row_number() OVER (PARTITION BY asset_id, abs(return_24h) >= 0.05 ORDER BY snapshot_ts) AS place_alike
+  FROM named WHERE {_real('return_24h')}
+)
+SELECT asset_type, symbol, min(snapshot_ts) AS started_at, max(snapshot_ts) AS last_at, count(*) AS snapshots,
+       CASE WHEN max(r) >= -min(r) THEN max(r) ELSE min(r) END AS peak_return, max(place) = max(n) AS is_open
+FROM moves WHERE large GROUP BY asset_id, asset_type, symbol, place - place_alike""")
+
+STAGE_ARCHIVE_SQL = _add("stage_archive", STAGE, f"""
+, arrived AS (
+  SELECT 'crypto' AS feed, {_utc_date('ingestion_time')} AS ingest_date, count(*) AS stage_rows FROM stage_crypto GROUP BY ALL
+  UNION ALL SELECT 'stock', {_utc_date('ingestion_time')}, count(*) FROM stage_stock GROUP BY ALL
+),
+archived AS (
+  SELECT 'crypto' AS feed, {_utc_date('ingestion_time')} AS ingest_date, count(*) AS archived_rows FROM (SELECT DISTINCT * FROM stage_crypto) GROUP BY ALL
+  UNION ALL SELECT 'stock', {_utc_date('ingestion_time')}, count(*) FROM (SELECT DISTINCT * FROM stage_stock) GROUP BY ALL
+),
+loaded AS (
+  SELECT 'crypto' AS feed, {_utc_date('ingestion_time')} AS ingest_date, count(*) AS facts
+  FROM (SELECT DISTINCT symbol, ingestion_time FROM stage_crypto) GROUP BY ALL
+  UNION ALL
+  SELECT 'stock', {_utc_date('ingestion_time')}, count(*)
+  FROM (SELECT symbol, datetime, max(ingestion_time) AS ingestion_time FROM stage_stock GROUP BY ALL) GROUP BY ALL
+)
+SELECT feed, ingest_date, stage_rows, archived_rows, COALESCE(facts, 0) AS facts
+FROM arrived JOIN archived USING (feed, ingest_date) LEFT JOIN loaded USING (feed, ingest_date)""")

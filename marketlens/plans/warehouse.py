@@ -8,6 +8,8 @@ Layout under one root folder:
     dwh/asset_dim/                 asset dimension, with the ordering keys of its names
     dwh/intraday_price_fact/       facts partitioned by snapshot_date (UTC) and asset_bucket
     dwh/daily_price_fact/          daily closes partitioned by price_date and asset_bucket
+    dwh/daily_runs/                runs of large moves within a date, partitioned like the daily closes
+    dwh/move_alerts/               alerts made up of those runs
     served/<name>/<scope>/         stored results, replaced as a whole
 
 Appends are keyed by a load id, so writing the same load again replaces it instead of
@@ -29,14 +31,16 @@ from pyspark.sql import functions as F
 from marketlens import storage
 from marketlens.config import DEFAULT_LOAD_TIME
 from marketlens.functions import as_utc
-from marketlens.operators import dimension, facts
+from marketlens.operators import alerts, dimension, facts, universe
 from marketlens.operators.daily import daily_price_fact
 from marketlens.operators.keyed import first_per_key, forget_sizes
 from marketlens.schemas import (
     ASSET_DIM_STORED,
     DAILY_FACT,
     DAILY_FACT_STORED,
+    DAILY_RUNS,
     INTRADAY_FACT_STORED,
+    MOVE_ALERTS,
     STOCK_UNIVERSE,
 )
 from marketlens.sources.stage import STAGE_SCHEMAS, quarantine_rows, stage_rows
@@ -99,6 +103,11 @@ class Warehouse:
         universe.select("symbol", "name", "marketcap").write.mode("overwrite").parquet(
             self.path("config", "stock_universe"))
 
+    def upsert_universe(self, listed: DataFrame) -> None:
+        """Upserts companies (one row per symbol) into the stored universe."""
+        # Checkpointed first, since the result is computed from the table that it replaces.
+        self.write_universe(universe.upsert_universe(self.universe(), listed).checkpoint(eager=True))
+
     def universe(self) -> DataFrame:
         return storage.read_or_empty(self.spark, self.path("config", "stock_universe"), STOCK_UNIVERSE)
 
@@ -207,6 +216,28 @@ class Warehouse:
         daily = storage.read_or_empty(self.spark, self.path("dwh", "daily_price_fact"), DAILY_FACT_STORED)
         return daily.groupBy("asset_id").agg(F.max("last_snapshot_ts").alias("last_ts"))
 
+    # Alerts kept by streaming loads -------------------------------------------------------
+    def alerts(self) -> DataFrame:
+        return storage.read_or_empty(self.spark, self.path("dwh", "move_alerts"), MOVE_ALERTS)
+
+    def refresh_alerts(self, pairs: list[tuple], assets: DataFrame, threshold: float) -> None:
+        """Brings the stored alerts up to date after a load that touched these (date, bucket) partitions and `assets`.
+
+        Facts are read for those partitions only; the assets' other dates are known by their stored runs.
+        """
+        if not pairs:
+            return
+        runs = alerts.daily_runs(self._restrict(self.facts_stored(), "snapshot_date", pairs), threshold)
+        runs = runs.withColumn("asset_bucket", facts.asset_bucket("asset_id", self.buckets))
+        path = self.path("dwh", "daily_runs")
+        self._write_dated(runs, path, "price_date", ["asset_id", "started_at"])
+        touched = assets.select("asset_id").distinct().checkpoint(eager=True)
+        stored = storage.read_or_empty(self.spark, path, DAILY_RUNS)
+        renewed = alerts.join_runs(stored.join(touched, "asset_id", "left_semi"))
+        kept = self.alerts().join(touched, "asset_id", "left_anti")
+        current = kept.unionByName(renewed).checkpoint(eager=True)
+        current.write.mode("overwrite").parquet(self.path("dwh", "move_alerts"))
+
     # Served results --------------------------------------------------------------------
     def publish(self, name: str, scope: str, df: DataFrame) -> None:
         """Replaces the stored result `name`/`scope` entirely; an empty result stays empty.
@@ -238,13 +269,21 @@ class Warehouse:
         With `lookback`, only stage rows with ingestion_time > as_of - lookback become
         facts (no upper bound); None loads all rows.
         """
-        stage_c, stage_s = self.stage("crypto"), self.stage("stock")
-        dim = self.upsert_dim(dimension.seen_assets(stage_c, stage_s), keep)
+        self.load_rows(self.stage("crypto"), self.stage("stock"), as_of, lookback, keep)
+        self.refresh_served(as_of)
+
+    def load_rows(
+        self, crypto: DataFrame, stock: DataFrame, as_of: datetime, lookback: timedelta | None = None, keep: str = "newest"
+    ) -> None:
+        """Loads these stage rows, such as those of chosen days, into the dimension, the facts and the daily closes.
+
+        With keep='newest', rows of any age can be loaded again without replacing what arrived after them.
+        """
+        dim = self.upsert_dim(dimension.seen_assets(crypto, stock), keep)
         incoming = self.with_partitions(
-            facts.crypto_fact_rows(stage_c, dim, as_of, lookback).unionByName(
-                facts.stock_fact_rows(stage_s, dim, as_of, lookback)))
+            facts.crypto_fact_rows(crypto, dim, as_of, lookback).unionByName(
+                facts.stock_fact_rows(stock, dim, as_of, lookback)))
         self.refresh_daily(self.upsert_facts(incoming, keep))
-        self.refresh_served(as_of)
 
     def refresh_served(self, as_of: datetime) -> None:
         """Recomputes the stored results, so that readers see what was just loaded."""

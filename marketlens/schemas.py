@@ -92,6 +92,15 @@ DAILY_FACT_STORED = _schema(
     "volume_usd double, return_1d double, last_snapshot_ts timestamp, asset_bucket int"
 )
 
+# Runs of large moves within one UTC date, and the alerts they make up.
+DAILY_RUNS = _schema(
+    "asset_id bigint, started_at timestamp, last_at timestamp, snapshots bigint, peak_return double, "
+    "from_first boolean, to_last boolean, counted boolean, price_date date, asset_bucket int"
+)
+MOVE_ALERTS = _schema(
+    "asset_id bigint, started_at timestamp, last_at timestamp, snapshots bigint, peak_return double, is_open boolean"
+)
+
 # Results.
 MOVERS = _schema(
     "asset_type string, symbol string, name string, return_1d double, volume_usd double"

@@ -16,12 +16,14 @@ from pyspark.errors import AnalysisException
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a new local folder only when it is unset."""
+    """The session's checkpoint directory, set to a new local folder only when it is unset and all runs on one machine."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = configured or tempfile.mkdtemp(prefix="marketlens-checkpoints-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()

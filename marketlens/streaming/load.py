@@ -10,7 +10,8 @@ load gives (asset ids aside, which follow arrival order).
 Optional work after each micro-batch:
 * `keep_daily`: recompute the stored daily closes of the touched dates only;
 * `track_latest`: keep each feed's latest poll batch at or before as_of;
-* `refresh`: recompute and store the five served results.
+* `refresh`: recompute and store the five served results;
+* `alert_from`: keep the alerts of moves of at least this size.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlens import storage
 from marketlens.config import DEFAULT_AS_OF, DEFAULT_LOAD_TIME, DEFAULT_TOP_N
+from marketlens.functions import as_utc
 from marketlens.operators import dimension, facts
 from marketlens.plans.refresh import refresh_snapshots
 from marketlens.sources.stage import STAGE_SCHEMAS
@@ -45,14 +47,16 @@ class StreamingLoad:
 
     def __init__(self, wh, checkpoint: str, as_of: datetime = DEFAULT_AS_OF,
                  load_time: datetime = DEFAULT_LOAD_TIME, n: int = DEFAULT_TOP_N,
-                 keep_daily: bool = True, track_latest: bool = False, refresh: bool = False):
+                 keep_daily: bool = True, track_latest: bool = False, refresh: bool = False,
+                 alert_from: float | None = None):
         self.wh = wh
-        self.as_of = as_of
+        self.as_of = as_utc(as_of)
         self.load_time = load_time
         self.n = n
         self.keep_daily = keep_daily
         self.track_latest = track_latest
         self.refresh = refresh
+        self.alert_from = alert_from
         self.tag = stream_tag(checkpoint)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -74,6 +78,8 @@ class StreamingLoad:
         touched = wh.upsert_facts(incoming, "newest")
         if self.keep_daily:
             wh.refresh_daily(touched)
+        if self.alert_from is not None:
+            wh.refresh_alerts(touched, incoming, self.alert_from)
         if self.track_latest:
             for feed, stage in (("crypto", stage_c), ("stock", stage_s)):
                 self.update_latest(feed, stage, batch_id)
