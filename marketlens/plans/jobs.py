@@ -23,7 +23,7 @@ from marketlens.config import (
     DEFAULT_TOP_N,
     SPAN_START,
 )
-from marketlens.operators import alerts, catalog, ingest, latest, movers, panels, performance, quality
+from marketlens.operators import alerts, catalog, history, ingest, latest, movers, panels, performance, quality
 from marketlens.operators import series, snapshots, ticks, universe
 from marketlens.operators import facts as fact_ops
 from marketlens.plans.archive import StageArchive, archive_profile
@@ -225,6 +225,18 @@ def asset_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
                                         loaded_warehouse(spark, folder).dim())
 
 
+def asset_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every symbol and name that an asset has had, with the time for which it was valid."""
+    wh = staged_warehouse(spark, folder)
+    return history.asset_name_history(wh.stage("crypto"), wh.stage("stock"))
+
+
+def sector_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """How each stock sector moved every day, with its rising and falling stocks."""
+    wh = loaded_warehouse(spark, folder)
+    return history.sector_performance(wh.daily_stored(), wh.dim(), read_input(spark, folder, "stock_universe_raw"))
+
+
 def shared_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """Symbols naming both a coin and a stock."""
     return catalog.shared_symbols(loaded_warehouse(spark, folder).dim())

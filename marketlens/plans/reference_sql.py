@@ -675,3 +675,30 @@ loaded AS (
 )
 SELECT feed, ingest_date, stage_rows, archived_rows, COALESCE(facts, 0) AS facts
 FROM arrived JOIN archived USING (feed, ingest_date) LEFT JOIN loaded USING (feed, ingest_date)""")
+
+ASSET_NAME_HISTORY_SQL = _add("asset_name_history", STAGE, r"""
+, named AS (
+  SELECT 'crypto' AS asset_type, id AS source_id, ingestion_time, symbol, trim(name, e' \t\r\n') AS name FROM stage_crypto
+  UNION ALL SELECT 'stock', symbol, ingestion_time, symbol, trim(name, e' \t\r\n') FROM stage_stock
+),
+polls AS (
+  SELECT * FROM named WHERE name <> ''
+  QUALIFY row_number() OVER (PARTITION BY asset_type, source_id, ingestion_time ORDER BY name, symbol) = 1
+),
+changes AS (
+  SELECT * FROM polls WINDOW w AS (PARTITION BY asset_type, source_id ORDER BY ingestion_time)
+  QUALIFY lag(name) OVER w IS DISTINCT FROM name OR lag(symbol) OVER w IS DISTINCT FROM symbol
+)
+SELECT asset_type, source_id, row_number() OVER w AS version, symbol, name, ingestion_time AS valid_from, lead(ingestion_time) OVER w AS valid_to
+FROM changes WINDOW w AS (PARTITION BY asset_type, source_id ORDER BY ingestion_time)""")
+
+SECTOR_PERFORMANCE_SQL = _add("sector_performance", DAILY, f"""
+, companies AS (
+  SELECT symbol, sector, marketcap FROM stock_universe_raw WHERE symbol IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY marketcap DESC NULLS LAST, shortname NULLS LAST, sector NULLS LAST) = 1
+)
+SELECT price_date, COALESCE(sector, 'Unknown') AS sector, count(*) AS stocks, count(*) FILTER (WHERE return_1d > 0) AS advancers,
+       count(*) FILTER (WHERE return_1d < 0) AS decliners, avg(return_1d) AS mean_return,
+       sum(marketcap * return_1d) FILTER (WHERE marketcap > 0) / sum(marketcap) FILTER (WHERE marketcap > 0) AS weighted_return
+FROM daily JOIN dim USING (asset_id) LEFT JOIN companies USING (symbol)
+WHERE asset_type = 'stock' AND {_real('return_1d')} GROUP BY ALL""")
