@@ -6,8 +6,9 @@ from marketlens.functions.columns import (
     direction,
     dollar_volume,
     epoch_ms_to_ts,
-    iso_utc,
+    is_finite,
     is_real,
+    iso_utc,
     numeric_text,
     parse_symbols,
     pct_to_fraction,
@@ -23,8 +24,9 @@ __all__ = [
     "direction",
     "dollar_volume",
     "epoch_ms_to_ts",
-    "iso_utc",
+    "is_finite",
     "is_real",
+    "iso_utc",
     "numeric_text",
     "parse_symbols",
     "pct_to_fraction",

@@ -77,6 +77,12 @@ def is_real(c: Column | str) -> Column:
     return x.isNotNull() & ~F.isnan(x)
 
 
+def is_finite(c: Column | str) -> Column:
+    """True for a non-NULL number that is neither NaN nor infinite."""
+    x = _col(c)
+    return is_real(x) & (F.abs(x) < F.lit(float("inf")))
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
     days = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int")

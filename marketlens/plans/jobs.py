@@ -23,8 +23,8 @@ from marketlens.config import (
     DEFAULT_TOP_N,
     SPAN_START,
 )
-from marketlens.operators import alerts, catalog, history, ingest, latest, movers, panels, performance, quality
-from marketlens.operators import series, snapshots, ticks, universe
+from marketlens.operators import alerts, backtest, catalog, coin_index, forecast, history, indicators, ingest, latest, movers
+from marketlens.operators import panels, peers, performance, quality, restatements, series, snapshots, ticks, universe, valuation
 from marketlens.operators import facts as fact_ops
 from marketlens.plans.archive import StageArchive, archive_profile
 from marketlens.plans.refresh import refresh_snapshots, served_movers
@@ -468,6 +468,47 @@ def asset_performance(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
     return performance.asset_performance(daily_as_of(wh, as_of), wh.dim())
 
 
+# Analysis of daily closes ----------------------------------------------------------------------
+def movers_backtest(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """What buying each day's n largest gainers until the next day would have earned, per asset type."""
+    wh = loaded_warehouse(spark, folder)
+    return backtest.movers_backtest(daily_as_of(wh, as_of), wh.dim(), wh.stage("crypto"), n)
+
+
+def asset_peer_groups(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Groups of assets alike in return, volatility and traded volume."""
+    wh = loaded_warehouse(spark, folder)
+    return peers.asset_peer_groups(wh.daily_stored(), wh.dim(), k)
+
+
+def technical_indicators(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Moving average, bands, MACD and RSI of every asset and day."""
+    wh = loaded_warehouse(spark, folder)
+    return indicators.technical_indicators(daily_as_of(wh, as_of), wh.dim())
+
+
+def move_forecast(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, test_from: date = date(2026, 11, 1)) -> DataFrame:
+    """How strongly every asset is expected to move on its next day, for each day since test_from."""
+    wh = loaded_warehouse(spark, folder)
+    return forecast.move_forecast(daily_as_of(wh, as_of), wh.dim(), test_from)
+
+
+def crypto_market_index(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The coin market as a daily index weighted by market cap."""
+    return coin_index.crypto_market_index(staged_warehouse(spark, folder).stage("crypto"), as_of)
+
+
+def close_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily closes and returns of stocks that changed after the day was over."""
+    return restatements.close_restatements(staged_warehouse(spark, folder).stage("stock"))
+
+
+def company_valuation(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Company value per unit of earnings, against the industry's median."""
+    wh = loaded_warehouse(spark, folder)
+    return valuation.company_valuation(read_input(spark, folder, "stock_universe_raw"), daily_as_of(wh, as_of), wh.dim())
+
+
 # Universe and vendor downloads ---------------------------------------------------------------
 def universe_load(spark: SparkSession, folder: str) -> DataFrame:
     """The company export loaded into the stock universe, one row per exact symbol."""

@@ -702,3 +702,106 @@ SELECT price_date, COALESCE(sector, 'Unknown') AS sector, count(*) AS stocks, co
        sum(marketcap * return_1d) FILTER (WHERE marketcap > 0) / sum(marketcap) FILTER (WHERE marketcap > 0) AS weighted_return
 FROM daily JOIN dim USING (asset_id) LEFT JOIN companies USING (symbol)
 WHERE asset_type = 'stock' AND {_real('return_1d')} GROUP BY ALL""")
+
+
+# Analysis of daily closes ------------------------------------------------------------------------
+def _above_0(col: str) -> str:
+    return f"({col} > 0 AND lower(CAST({col} AS VARCHAR)) NOT IN ('nan', 'inf', 'infinity'))"
+
+
+MOVERS_BACKTEST_SQL = _add("movers_backtest", DAILY, f"""
+, rows AS (
+  SELECT a.asset_type, a.symbol, d.price_date, d.close_price, d.return_1d, {_PRICE} AS valid FROM daily_as_of d JOIN dim a USING (asset_id)
+  WHERE a.asset_type <> 'crypto' OR a.symbol NOT IN (SELECT symbol FROM stage_crypto GROUP BY symbol HAVING count(DISTINCT id) > 1)
+),
+days AS (SELECT asset_type, price_date, lead(price_date) OVER (PARTITION BY asset_type ORDER BY price_date) AS next_date
+         FROM (SELECT DISTINCT asset_type, price_date FROM rows)),
+held AS (
+  SELECT r.asset_type, c.next_date, r.symbol, CASE WHEN e.valid THEN e.close_price / r.close_price - 1 ELSE 0 END AS earned,
+         CASE WHEN {_above_0('r.return_1d')} THEN r.return_1d END AS gain
+  FROM rows r JOIN days c ON c.asset_type = r.asset_type AND c.price_date = r.price_date
+  LEFT JOIN rows e ON e.asset_type = r.asset_type AND e.symbol = r.symbol AND e.price_date = c.next_date
+  WHERE r.valid AND c.next_date IS NOT NULL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY asset_type, next_date ORDER BY gain DESC NULLS LAST, symbol) AS place FROM held),
+results AS (
+  SELECT d.asset_type, d.next_date AS price_date, count(*) FILTER (WHERE place <= 10 AND gain IS NOT NULL) AS holdings,
+         COALESCE(avg(earned) FILTER (WHERE place <= 10 AND gain IS NOT NULL), 0) AS day_return, COALESCE(avg(earned), 0) AS market_return
+  FROM days d LEFT JOIN ranked r ON r.asset_type = d.asset_type AND r.next_date = d.next_date WHERE d.next_date IS NOT NULL GROUP BY ALL
+)
+SELECT asset_type, price_date, holdings, day_return, 100 * product(1 + day_return) OVER w AS value, 100 * product(1 + market_return) OVER w AS market_value
+FROM results WINDOW w AS (PARTITION BY asset_type ORDER BY price_date)""")
+
+CRYPTO_MARKET_INDEX_SQL = _add("crypto_market_index", STAGE, f"""
+, coins AS (
+  SELECT id, {_utc_date('ingestion_time')} AS price_date, market_cap_usd AS cap, price_usd AS price FROM stage_crypto
+  WHERE ingestion_time <= {AS_OF} AND {_above_0('price_usd')} AND {_above_0('market_cap_usd')}
+  QUALIFY row_number() OVER (PARTITION BY id, price_date ORDER BY ingestion_time DESC, cap DESC, price DESC) = 1
+),
+days AS (
+  SELECT price_date, lag(price_date) OVER (ORDER BY price_date) AS previous, count(*) AS coins, sum(cap) AS total_cap
+  FROM coins GROUP BY price_date
+),
+moves AS (
+  SELECT n.price_date, sum(o.cap * n.price / o.price) / sum(o.cap) - 1 AS move
+  FROM coins n JOIN days d USING (price_date) JOIN coins o ON o.id = n.id AND o.price_date = d.previous GROUP BY n.price_date
+),
+tops AS (SELECT price_date, id, cap FROM coins QUALIFY row_number() OVER (PARTITION BY price_date ORDER BY cap DESC, id) = 1)
+SELECT price_date, coins, total_cap, COALESCE(move, 0) AS day_return, 100 * product(1 + COALESCE(move, 0)) OVER (ORDER BY price_date) AS value,
+       id AS top_id, cap / total_cap AS top_share
+FROM days LEFT JOIN moves USING (price_date) JOIN tops USING (price_date)""")
+
+CLOSE_RESTATEMENTS_SQL = _add("close_restatements", STAGE, f"""
+, bars AS (
+  SELECT *, {_utc_date('datetime')} AS price_date, {_utc_date('ingestion_time')} <= {_utc_date('datetime')} AS known,
+         row_number() OVER (PARTITION BY symbol, {_utc_date('datetime')}
+                            ORDER BY datetime DESC, ingestion_time DESC, close_price DESC NULLS LAST, volume DESC NULLS LAST,
+                                     volume_usd DESC NULLS LAST, return_24h DESC NULLS LAST) AS place
+  FROM stage_stock
+),
+final AS (SELECT * FROM bars WHERE place = 1),
+first AS (SELECT * FROM bars WHERE known QUALIFY row_number() OVER (PARTITION BY symbol, price_date ORDER BY place) = 1)
+SELECT n.symbol, n.price_date, CASE WHEN o.symbol IS NULL THEN 'late' ELSE 'revised' END AS reason, o.close_price AS first_close,
+       o.return_24h AS first_return, n.close_price AS final_close, n.return_24h AS final_return, n.ingestion_time AS settled_at
+FROM final n LEFT JOIN first o ON o.symbol = n.symbol AND o.price_date = n.price_date
+WHERE o.symbol IS NULL OR o.close_price IS DISTINCT FROM n.close_price OR o.return_24h IS DISTINCT FROM n.return_24h""")
+
+COMPANY_VALUATION_SQL = _add("company_valuation", DAILY, f"""
+, companies AS (
+  SELECT * FROM stock_universe_raw WHERE symbol IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY symbol ORDER BY CASE WHEN {_real('marketcap')} THEN marketcap END DESC NULLS LAST, CASE WHEN {_real('ebitda')} THEN ebitda END DESC NULLS LAST,
+                                 CASE WHEN {_real('currentprice')} THEN currentprice END DESC NULLS LAST, industry NULLS LAST) = 1
+),
+closes AS (SELECT symbol, arg_max(close_price, price_date) AS last_close FROM daily_as_of JOIN dim USING (asset_id)
+           WHERE asset_type = 'stock' AND {_PRICE} GROUP BY symbol),
+valued AS (
+  SELECT symbol, COALESCE(industry, 'Unknown') AS industry, last_close, ebitda,
+         CASE WHEN last_close IS NOT NULL AND {_above_0('currentprice')} THEN marketcap * last_close / currentprice ELSE marketcap END AS value_now
+  FROM companies LEFT JOIN closes USING (symbol) WHERE {_above_0('marketcap')} AND {_above_0('ebitda')}
+)
+SELECT symbol, industry, last_close, value_now, value_now / ebitda AS multiple, median(value_now / ebitda) OVER (PARTITION BY industry) AS industry_median,
+       value_now / ebitda / median(value_now / ebitda) OVER (PARTITION BY industry) - 1 AS premium
+FROM valued""")
+
+# Not in ALL: MACD is a small difference of large averages, so only a comparison with a tolerance makes sense.
+TECHNICAL_INDICATORS_SQL = f"""WITH RECURSIVE {DAILY}
+, closes AS (
+  SELECT asset_id, price_date, close_price AS close, row_number() OVER w AS place, close_price - lag(close_price) OVER w AS change,
+         avg(close_price) OVER span AS sma, 2 * stddev_pop(close_price) OVER span AS band
+  FROM daily_as_of WHERE {_PRICE}
+  WINDOW w AS (PARTITION BY asset_id ORDER BY price_date), span AS (PARTITION BY asset_id ORDER BY price_date ROWS 19 PRECEDING)
+),
+steps AS (
+  SELECT *, CAST(close AS DOUBLE) AS fast, CAST(close AS DOUBLE) AS slow, CAST(0 AS DOUBLE) AS signal, CAST(0 AS DOUBLE) AS g, CAST(0 AS DOUBLE) AS l
+  FROM closes WHERE place = 1
+  UNION ALL
+  SELECT c.*, s.fast + (c.close - s.fast) * 2 / 13, s.slow + (c.close - s.slow) * 2 / 27,
+         s.signal + (s.fast + (c.close - s.fast) * 2 / 13 - s.slow - (c.close - s.slow) * 2 / 27 - s.signal) * 2 / 10,
+         CASE WHEN c.place <= 15 THEN s.g + greatest(c.change, 0) / 14 ELSE (13 * s.g + greatest(c.change, 0)) / 14 END,
+         CASE WHEN c.place <= 15 THEN s.l + greatest(-c.change, 0) / 14 ELSE (13 * s.l + greatest(-c.change, 0)) / 14 END
+  FROM steps s JOIN closes c ON c.asset_id = s.asset_id AND c.place = s.place + 1
+)
+SELECT asset_type, symbol, price_date, close AS close_price, CASE WHEN place >= 20 THEN sma END AS sma_20, CASE WHEN place >= 20 THEN band END AS band_width,
+       fast - slow AS macd, signal AS macd_signal, CASE WHEN place >= 15 THEN CASE WHEN g + l = 0 THEN 50 ELSE 100 * g / (g + l) END END AS rsi_14
+FROM steps JOIN dim USING (asset_id)"""
