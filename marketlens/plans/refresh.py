@@ -25,8 +25,8 @@ def refresh_snapshots(wh, as_of: datetime = DEFAULT_AS_OF, n: int = DEFAULT_TOP_
     `daily` may supply daily closes already limited to as_of; by default they are built
     from the facts at or before as_of.
     """
-    wh.publish("latest_batch", "crypto", latest.latest_batch(wh.stage("crypto"), as_of))
-    wh.publish("latest_batch", "stock", latest.latest_batch(wh.stage("stock"), as_of))
+    wh.publish("latest_batch", "crypto", latest.latest_batch(wh.stage_around("crypto", as_of), as_of))
+    wh.publish("latest_batch", "stock", latest.latest_batch(wh.stage_around("stock", as_of), as_of))
     if daily is None:
         daily = daily_price_fact(facts_as_of(wh.facts(), as_of))
     dim = wh.dim()

@@ -6,6 +6,7 @@ Layout under one root folder:
     quarantine/<feed>/load=<id>/   rows that broke a NOT NULL rule, as received
     config/stock_universe/         one row per symbol
     dwh/asset_dim/                 asset dimension, with the ordering keys of its names
+    dwh/dim_loads/                 stage loads whose assets the dimension holds already
     dwh/intraday_price_fact/       facts partitioned by snapshot_date (UTC) and asset_bucket
     dwh/daily_price_fact/          daily closes partitioned by price_date and asset_bucket
     dwh/daily_runs/                runs of large moves within a date, partitioned like the daily closes
@@ -13,7 +14,8 @@ Layout under one root folder:
     served/<name>/<scope>/         stored results, replaced as a whole
 
 Appends are keyed by a load id, so writing the same load again replaces it instead of
-adding rows. The intraday load writes the dimension first and then only the fact
+adding rows. Each load's folder is marked with the times at which its rows arrived, so that later
+reads of recent arrivals skip the loads that hold none. The intraday load writes the dimension first and then only the fact
 partitions it touches, one (date, asset bucket) pair each, so a late bar rewrites a slice
 of its day rather than the whole day; a rerun with the same input leaves the table as it
 was. The bucket count is fixed for the life of a table; it comes from the session setting
@@ -23,7 +25,9 @@ was. The bucket count is fixed for the life of a table; it comes from the sessio
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +43,7 @@ from marketlens.schemas import (
     DAILY_FACT,
     DAILY_FACT_STORED,
     DAILY_RUNS,
+    DIM_LOADS,
     INTRADAY_FACT_STORED,
     MOVE_ALERTS,
     STOCK_UNIVERSE,
@@ -48,6 +53,23 @@ from marketlens.sources.stage import STAGE_SCHEMAS, quarantine_rows, stage_rows
 FEEDS = ("crypto", "stock")
 # A stored result stays readable for this long after a newer one took its place.
 KEEP_VERSIONS = timedelta(hours=1)
+ARRIVED = "_arrived"
+
+
+class StageLoad(NamedTuple):
+    """One append to the stage: its folder, a name that changes whenever it is written, and its rows' first and last arrival.
+
+    The name is None, and the times say nothing, for a load whose writer stopped before marking it.
+    """
+
+    folder: str
+    written: str | None
+    first: int | None
+    last: int | None
+
+
+def _micros(time: datetime) -> int:
+    return (as_utc(time) - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
 
 
 class Warehouse:
@@ -82,6 +104,10 @@ class Warehouse:
         for kind, rows in (("stage", stage_rows(raw, feed, load_time)),
                            ("quarantine", quarantine_rows(raw, feed))):
             rows.write.mode("overwrite").parquet(f"{self.stage_root}/{kind}/{feed}/load={load_id}")
+        folder = f"{self.stage_root}/stage/{feed}/load={load_id}"
+        arrived = F.unix_micros("ingestion_time")
+        first, last = self.spark.read.schema(STAGE_SCHEMAS[feed]).parquet(folder).agg(F.min(arrived), F.max(arrived)).first()
+        storage.mark(self.spark, f"{folder}/{ARRIVED}.{first}.{last}.{uuid.uuid4().hex}")
         forget_sizes()
         return load_id
 
@@ -94,6 +120,38 @@ class Warehouse:
         """All stage rows of `feed`."""
         return self._read_loads("stage", feed)
 
+    def stage_loads(self, feed: str) -> list[StageLoad]:
+        """Every load of `feed`, from the names of its files alone."""
+        root = f"{self.stage_root}/stage/{feed}"
+        marks = storage.marks(self.spark, root, ARRIVED)
+        loads = []
+        for name in storage.child_names(self.spark, root):
+            _, first, last, _ = marks[name].split(".") if name in marks else [None] * 4
+            times = (None if t in (None, "None") else int(t) for t in (first, last))
+            loads.append(StageLoad(f"{root}/{name}", f"{name}/{marks[name]}" if name in marks else None, *times))
+        return loads
+
+    def rows_of(self, feed: str, loads: Iterable[StageLoad]) -> DataFrame:
+        """Stage rows of these loads."""
+        folders = [load.folder for load in loads]
+        schema = STAGE_SCHEMAS[feed]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def stage_since(self, feed: str, since: datetime | None) -> DataFrame:
+        """Stage rows of the loads that hold any arrival after `since`, which are few when that is recent; None reads all."""
+        if since is None:
+            return self.stage(feed)
+        bound = _micros(since)
+        return self.rows_of(feed, [x for x in self.stage_loads(feed) if x.written is None or (x.last is not None and x.last > bound)])
+
+    def stage_around(self, feed: str, as_of: datetime) -> DataFrame:
+        """Stage rows of the loads that can hold the last arrival at or before `as_of`."""
+        loads, bound = self.stage_loads(feed), _micros(as_of)
+        # No load that ended before this one did can hold it.
+        reached = max((x.last for x in loads if x.last is not None and x.last <= bound), default=None)
+        return self.rows_of(feed, [
+            x for x in loads if x.written is None or (x.first is not None and x.first <= bound and (reached is None or x.last >= reached))])
+
     def quarantine(self, feed: str) -> DataFrame:
         """All quarantined rows of `feed`."""
         return self._read_loads("quarantine", feed)
@@ -128,8 +186,32 @@ class Warehouse:
 
     def seed_dim(self, assets: DataFrame) -> None:
         """Starts the dimension from an existing asset table (asset_id, asset_type, symbol, name)."""
+        self._note_loads([])
         self.write_dim(dimension.with_private_columns(assets))
 
+    def _note_loads(self, written: Iterable[str]) -> None:
+        rows = self.spark.createDataFrame([(name,) for name in written], DIM_LOADS)
+        rows.coalesce(1).write.mode("overwrite").parquet(self.path("dwh", "dim_loads"))
+
+    def upsert_new_assets(self) -> DataFrame:
+        """Upserts the assets of every stage load that the dimension doesn't hold yet. Returns the new dimension.
+
+        Names keep the time of their stage row, so the result is that of reading the whole stage again.
+        """
+        loads = {feed: self.stage_loads(feed) for feed in FEEDS}
+        # One name per load, not per row.
+        known = {row[0] for row in storage.read_or_empty(self.spark, self.path("dwh", "dim_loads"), DIM_LOADS).collect()}
+
+        def key(feed: str, load: StageLoad) -> str:
+            return f"{self.stage_root}/{feed}/{load.written}"
+
+        new = {feed: [x for x in loads[feed] if x.written is None or key(feed, x) not in known] for feed in FEEDS}
+        if any(new.values()):
+            self.upsert_dim(dimension.seen_assets(*[self.rows_of(feed, new[feed]) for feed in FEEDS]), "newest")
+            # Noted last: a load that stops before this is merged again, which changes nothing.
+            self._note_loads(key(feed, x) for feed in FEEDS for x in loads[feed] if x.written is not None)
+        return self.dim()
+
     def upsert_dim(self, seen: DataFrame, keep: str = "incoming") -> DataFrame:
         """Upserts seen assets into the stored dimension and writes it. Returns the new dimension.
 
@@ -264,12 +346,15 @@ class Warehouse:
     def load_intraday(
         self, as_of: datetime, lookback: timedelta | None = None, keep: str = "incoming"
     ) -> None:
-        """One intraday load: dimension from the whole stage, then fresh facts of both feeds.
+        """One intraday load: every asset of the stage into the dimension, then fresh facts of both feeds.
 
         With `lookback`, only stage rows with ingestion_time > as_of - lookback become
-        facts (no upper bound); None loads all rows.
+        facts (no upper bound); None loads all rows. Loads of the stage that hold neither new assets nor fresh rows
+        are not read.
         """
-        self.load_rows(self.stage("crypto"), self.stage("stock"), as_of, lookback, keep)
+        dim = self.upsert_new_assets()
+        since = None if lookback is None else as_utc(as_of) - lookback
+        self._load_facts(dim, self.stage_since("crypto", since), self.stage_since("stock", since), as_of, lookback, keep)
         self.refresh_served(as_of)
 
     def load_rows(
@@ -280,6 +365,9 @@ class Warehouse:
         With keep='newest', rows of any age can be loaded again without replacing what arrived after them.
         """
         dim = self.upsert_dim(dimension.seen_assets(crypto, stock), keep)
+        self._load_facts(dim, crypto, stock, as_of, lookback, keep)
+
+    def _load_facts(self, dim: DataFrame, crypto: DataFrame, stock: DataFrame, as_of: datetime, lookback: timedelta | None, keep: str) -> None:
         incoming = self.with_partitions(
             facts.crypto_fact_rows(crypto, dim, as_of, lookback).unionByName(
                 facts.stock_fact_rows(stock, dim, as_of, lookback)))

@@ -92,6 +92,9 @@ DAILY_FACT_STORED = _schema(
     "volume_usd double, return_1d double, last_snapshot_ts timestamp, asset_bucket int"
 )
 
+# Stage loads whose assets are in the dimension, by folder and mark.
+DIM_LOADS = _schema("load string")
+
 # Runs of large moves within one UTC date, and the alerts they make up.
 DAILY_RUNS = _schema(
     "asset_id bigint, started_at timestamp, last_at timestamp, snapshots bigint, peak_return double, "

@@ -65,6 +65,19 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Creates an empty file, whose name says it all. Readers of tables skip names that start with an underscore."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+def marks(spark: SparkSession, folder: str, prefix: str) -> dict[str, str]:
+    """Names of the files that start with `prefix`, by the name of the folder under `folder` that holds them."""
+    fs, p = _fs(spark, f"{folder}/*/{prefix}*")
+    found = [status.getPath() for status in fs.globStatus(p) or []]
+    return {path.getParent().getName(): path.getName() for path in found}
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Removes a folder that the caller has written itself."""
     fs, p = _fs(spark, path)
