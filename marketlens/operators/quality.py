@@ -1,8 +1,8 @@
 """Data-quality reports over the landing tables, the stages and the loaded warehouse.
 
 Parquet enforces no keys, so the warehouse's NOT NULL, CHECK, unique and foreign-key
-rules become counting jobs. Each report scans every table once with all its counters
-in one aggregation.
+rules become counting jobs. All rules about single rows of a table are counted in one
+scan; each unique key needs a grouping of its own.
 """
 
 from __future__ import annotations
@@ -21,57 +21,40 @@ def _count_if(cond: Column) -> Column:
     return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long")
 
 
-def _rows(df: DataFrame, table: str, checks: list[tuple[str, DataFrame]], label: str) -> DataFrame:
-    parts = [d.select(F.lit(table).alias("table_name"), F.lit(name).alias(label),
-                      F.col("violations").cast("long")) for name, d in checks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(_count_if(F.col(col).isNull()).alias("violations"))
+def _broken(df: DataFrame, table: str, label: str, rows: dict[str, Column],
+            keys: dict[str, DataFrame]) -> DataFrame:
+    """One row per rule with its violations: `rows` are conditions of a broken row, counted together."""
+    counted = df.agg(*[_count_if(broken).alias(name) for name, broken in rows.items()])
+    out = counted.unpivot([], list(rows), label, "violations")
+    for name, extra in keys.items():
+        out = out.unionByName(extra.select(F.lit(name).alias(label), F.col("extra").cast("long").alias("violations")))
+    return out.select(F.lit(table).alias("table_name"), label, "violations")
 
 
 def _unique(df: DataFrame, cols: list[str]) -> DataFrame:
-    keyed = df.filter(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols)))
-    return extra_rows(keyed, cols).select(F.col("extra").alias("violations"))
+    return extra_rows(df.filter(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols))), cols)
 
 
-def _type_check(df: DataFrame) -> DataFrame:
-    ok = F.coalesce(F.col("asset_type").isin(*ASSET_TYPES), F.lit(False))
-    return df.agg(_count_if(~ok).alias("violations"))
+def _unknown_type() -> Column:
+    return ~F.coalesce(F.col("asset_type").isin(*ASSET_TYPES), F.lit(False))
 
 
 def constraint_violations(
     universe_raw: DataFrame, crypto: DataFrame, stock: DataFrame, assets: DataFrame
 ) -> DataFrame:
     """Ten rows, one per rule of the landing tables and the asset dimension, zeros included."""
-    parts = [
-        _rows(universe_raw, "stock_universe_raw", [
-            ("symbol_not_null", _not_null(universe_raw, "symbol")),
-            ("symbol_unique", _unique(universe_raw, ["symbol"])),
-        ], "constraint_name"),
-        _rows(crypto, "crypto_tickers", [
-            ("id_not_null", _not_null(crypto, "id")),
-            ("symbol_not_null", _not_null(crypto, "symbol")),
-        ], "constraint_name"),
-        _rows(stock, "stock_ohlcv", [
-            ("symbol_not_null", _not_null(stock, "symbol")),
-            ("datetime_not_null", _not_null(stock, "datetime")),
-        ], "constraint_name"),
-        _rows(assets, "warehouse_assets", [
-            ("asset_id_not_null", _not_null(assets, "asset_id")),
-            ("asset_id_unique", _unique(assets, ["asset_id"])),
-            ("asset_type_check", _type_check(assets)),
-            ("type_symbol_unique", _unique(assets, ["asset_type", "symbol"])),
-        ], "constraint_name"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def broken(df: DataFrame, table: str, needed: list[str], rows=None, keys=None) -> DataFrame:
+        nulls = {f"{c}_not_null": F.col(c).isNull() for c in needed}
+        return _broken(df, table, "constraint_name", nulls | (rows or {}), keys or {})
+
+    return (
+        broken(universe_raw, "stock_universe_raw", ["symbol"], keys={"symbol_unique": _unique(universe_raw, ["symbol"])})
+        .unionByName(broken(crypto, "crypto_tickers", ["id", "symbol"]))
+        .unionByName(broken(stock, "stock_ohlcv", ["symbol", "datetime"]))
+        .unionByName(broken(assets, "warehouse_assets", ["asset_id"], {"asset_type_check": _unknown_type()}, {
+            "asset_id_unique": _unique(assets, ["asset_id"]),
+            "type_symbol_unique": _unique(assets, ["asset_type", "symbol"])}))
+    )
 
 
 def orphan_facts(facts: DataFrame, dim: DataFrame) -> DataFrame:
@@ -81,20 +64,15 @@ def orphan_facts(facts: DataFrame, dim: DataFrame) -> DataFrame:
 
 def warehouse_integrity(dim: DataFrame, facts: DataFrame) -> DataFrame:
     """Six rows: dimension keys and type check, fact key uniqueness and nulls, orphan facts."""
-    orphans = orphan_facts(facts, dim).agg(F.count(F.lit(1)).alias("violations"))
-    key_nulls = facts.agg(
-        _count_if(F.col("asset_id").isNull() | F.col("snapshot_ts").isNull()).alias("violations"))
-    return _rows(dim, "asset_dim", [
-        ("asset_id_unique", extra_rows(dim, ["asset_id"]).select(F.col("extra").alias("violations"))),
-        ("type_symbol_unique",
-         extra_rows(dim, ["asset_type", "symbol"]).select(F.col("extra").alias("violations"))),
-        ("asset_type_check", _type_check(dim)),
-    ], "check_name").unionByName(_rows(facts, "intraday_price_fact", [
-        ("key_unique",
-         extra_rows(facts, ["asset_id", "snapshot_ts"]).select(F.col("extra").alias("violations"))),
-        ("key_not_null", key_nulls),
-        ("orphan_facts", orphans),
-    ], "check_name"))
+    orphans = orphan_facts(facts, dim).agg(F.count(F.lit(1)).alias("extra"))
+    return _broken(dim, "asset_dim", "check_name", {"asset_type_check": _unknown_type()}, {
+        "asset_id_unique": extra_rows(dim, ["asset_id"]),
+        "type_symbol_unique": extra_rows(dim, ["asset_type", "symbol"]),
+    }).unionByName(_broken(facts, "intraday_price_fact", "check_name", {
+        "key_not_null": F.col("asset_id").isNull() | F.col("snapshot_ts").isNull()}, {
+        "key_unique": extra_rows(facts, ["asset_id", "snapshot_ts"]),
+        "orphan_facts": orphans,
+    }))
 
 
 def duplicate_profile(tables: dict[str, DataFrame]) -> DataFrame:

@@ -103,23 +103,16 @@ def series_bounds(facts: DataFrame, assets: DataFrame, frm: datetime, to: dateti
 def fallback_rows(facts: DataFrame, bounds: DataFrame) -> DataFrame:
     """Facts of the assets whose range moved, within their moved range.
 
-    The moved ranges' overall first and last instants (two values from the per-asset
-    table) prune the fact scan to the dates they span.
+    The moved ranges, one row per asset, are computed once. Only the dates that they hold are read,
+    so an asset that has been silent for years adds its own last days to the scan and none in between.
     """
-    moved = broadcast_if_small(
-        bounds.filter("falls_back").select("asset_id", "range_from", "range_to")
-    )
-    # Epoch microseconds and UTC dates, so no value passes through the driver's time zone.
-    lo, hi, lo_day, hi_day = moved.agg(
-        F.unix_micros(F.min("range_from")), F.unix_micros(F.max("range_to")),
-        utc_date(F.min("range_from")), utc_date(F.max("range_to")),
-    ).first()
-    if lo is None:
-        return facts.limit(0).join(moved, "asset_id")
-    scan = facts.filter(F.col("snapshot_ts").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))))
+    moved = bounds.filter("falls_back").select("asset_id", "range_from", "range_to").checkpoint(eager=True)
+    scan = facts
     if "snapshot_date" in facts.columns:
-        scan = scan.filter(F.col("snapshot_date").between(F.lit(lo_day), F.lit(hi_day)))
-    return scan.join(moved, "asset_id").filter(
+        held = F.explode(F.sequence(utc_date("range_from"), utc_date("range_to")))
+        # Dates of the warehouse's history, however many assets there are.
+        scan = facts.filter(F.col("snapshot_date").isin([r[0] for r in moved.select(held).distinct().collect()]))
+    return scan.join(broadcast_if_small(moved), "asset_id").filter(
         F.col("snapshot_ts").between(F.col("range_from"), F.col("range_to"))
     )
 

@@ -23,7 +23,7 @@ from marketlens.config import (
     DEFAULT_TOP_N,
     SPAN_START,
 )
-from marketlens.operators import alerts, backtest, catalog, coin_index, forecast, history, indicators, ingest, latest, movers
+from marketlens.operators import alerts, backtest, catalog, coin_index, correlations, forecast, history, indicators, ingest, latest, movers
 from marketlens.operators import panels, peers, performance, quality, restatements, series, snapshots, ticks, universe, valuation
 from marketlens.operators import facts as fact_ops
 from marketlens.plans.archive import StageArchive, archive_profile
@@ -481,6 +481,12 @@ def asset_peer_groups(spark: SparkSession, folder: str, k: int = 8) -> DataFrame
     return peers.asset_peer_groups(wh.daily_stored(), wh.dim(), k)
 
 
+def asset_correlations(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, n: int = 5, min_days: int = 30) -> DataFrame:
+    """The n assets that move most with each asset, and the n that move most against it."""
+    wh = loaded_warehouse(spark, folder)
+    return correlations.asset_correlations(daily_as_of(wh, as_of), wh.dim(), n, min_days)
+
+
 def technical_indicators(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Moving average, bands, MACD and RSI of every asset and day."""
     wh = loaded_warehouse(spark, folder)

@@ -784,6 +784,21 @@ SELECT symbol, industry, last_close, value_now, value_now / ebitda AS multiple,
        value_now / ebitda / median(value_now / ebitda) OVER (PARTITION BY industry) - 1 AS premium
 FROM valued""")
 
+ASSET_CORRELATIONS_SQL = _add("asset_correlations", DAILY, """, returns AS (
+  SELECT asset_type, symbol, price_date, return_1d AS r FROM daily_as_of JOIN dim USING (asset_id) WHERE return_1d IS NOT NULL AND isfinite(return_1d)
+),
+pairs AS (
+  SELECT a.asset_type, a.symbol, b.asset_type AS partner_type, b.symbol AS partner_symbol, count(*) AS days, round(corr(a.r, b.r), 6) + 0 AS correlation
+  FROM returns a JOIN returns b ON a.price_date = b.price_date AND (a.asset_type, a.symbol) <> (b.asset_type, b.symbol)
+  GROUP BY ALL HAVING count(*) >= 30 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r)
+),
+sides AS (
+  SELECT *, 'with' AS side, -correlation AS place FROM pairs UNION ALL SELECT *, 'against', correlation FROM pairs
+)
+SELECT asset_type, symbol, side, row_number() OVER (PARTITION BY asset_type, symbol, side ORDER BY place, partner_type, partner_symbol) AS position,
+       partner_type, partner_symbol, days, correlation
+FROM sides QUALIFY position <= 5""")
+
 # Not in ALL: MACD is a small difference of large averages, so only a comparison with a tolerance makes sense.
 TECHNICAL_INDICATORS_SQL = f"""WITH RECURSIVE {DAILY}
 , closes AS (

@@ -1,12 +1,12 @@
-"""Backtest, coin index, indicators, forecasts, peer groups, restatements and valuation. All assets and prices are made up."""
+"""Backtest, coin index, correlations, indicators, forecasts, peer groups, restatements and valuation. All assets and prices are made up."""
 
 import random
 from datetime import date, datetime, timedelta, timezone
-from statistics import mean, pstdev
+from statistics import correlation, mean, pstdev
 
 import pytest
 
-from marketlens.operators import backtest, coin_index, forecast, indicators, peers, restatements, valuation
+from marketlens.operators import backtest, coin_index, correlations, forecast, indicators, peers, restatements, valuation
 from marketlens.plans import jobs, reference_sql
 from marketlens.schemas import CRYPTO_TICKERS, DAILY_FACT, STOCK_OHLCV, STOCK_UNIVERSE_RAW, WAREHOUSE_ASSETS
 from tests.compare import duck
@@ -102,6 +102,35 @@ def test_indicators_match_reference_sql(spark, data_root):
             assert got == (None if value is None else pytest.approx(value, rel=1e-9, abs=1e-9 * values[0]))
 
 
+@pytest.mark.parametrize("tile", [3, 100])
+def test_correlations_against_plain_pairs(spark, tile):
+    chance = random.Random(6)
+    market = [chance.gauss(0, 0.02) for _ in range(12)]
+    series = {a: {d: (a % 3 - 1) * market[d] + chance.gauss(0, 0.01) for d in range(12) if chance.random() < 0.9} for a in range(1, 8)}
+    series[8] = dict.fromkeys(range(12), 0.1)  # constant
+    series[9] = {d: 0.1 for d in range(11)} | {11: 1e200}  # constant but for one huge day
+    series[10] = {d: 1e-9 * r for d, r in series[1].items()} | {11: 1e9}
+    series[11] = dict(series[2])  # two assets alike, so there are ties
+    series[12] = {d: 1.0 * d for d in range(3)}  # too short
+    series[13] = {d: INF if d == 4 else r for d, r in series[3].items()}
+    rows = [(a, d, 1.0, r) for a, days in series.items() for d, r in days.items()]
+    names = [("crypto" if a % 2 else "stock", f"S{a}") for a in range(1, 14)]
+    found = correlations.asset_correlations(daily(spark, rows), assets(spark, *names), n=4, min_days=5, tile=tile).collect()
+    want = {}
+    for a, left in series.items():
+        pairs = []
+        for b, right in series.items():
+            common = [d for d in left if a != b and d in right and INF not in (left[d], right[d])]
+            x, y = [left[d] for d in common], [right[d] for d in common]
+            if len(common) >= 5 and len(set(x)) > 1 and len(set(y)) > 1:
+                x, y = [v / max(map(abs, x)) for v in x], [v / max(map(abs, y)) for v in y]
+                pairs.append((round(correlation(x, y), 6), *names[b - 1], len(common)))
+        for side, sign in (("with", -1), ("against", 1)):
+            for place, (value, *partner, days) in enumerate(sorted(pairs, key=lambda p: (sign * p[0], *p[1:3]))[:4], 1):
+                want[*names[a - 1], side, place] = (*partner, days, pytest.approx(value, abs=1.1e-6))
+    assert {tuple(r)[:4]: tuple(r)[4:] for r in found} == want and len(found) == len(want)
+
+
 def test_forecasts_beat_the_last_move_and_know_no_later_day(spark):
     chance = random.Random(5)
     rows = [(a, d, 1.0, chance.gauss(0, 0.01 * a)) for a in range(1, 9) for d in range(80)] + [(9, 70, 1.0, 0.5), (9, 71, 1.0, NAN)]
