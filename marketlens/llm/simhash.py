@@ -25,6 +25,7 @@ RADIUS = 4
 TILE = 1 << 16
 BOX = 64  # fingerprints compared at once with as many others
 SHINGLES_AT_A_TIME = 1 << 16
+LARGE = 1000
 
 
 def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
@@ -140,8 +141,18 @@ def group_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Groups of linked fingerprints. `prints` has `fingerprint` (distinct) and `first`; the result has the
     group's smallest `first` in its place, and `group`, the smallest fingerprint in it."""
     groups = connected_components(link_fingerprints(prints.select("fingerprint"), radius)).toDF("fingerprint", "group")
-    labelled = stored(prints.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint")), "fingerprint-groups")
-    return labelled.drop("first").join(labelled.groupBy("group").agg(F.min("first").alias("first")), "group")
+    labelled = stored(prints.join(groups, "fingerprint", "left"), "fingerprint-groups")
+    members = labelled.where("group is not null").select("fingerprint", "group")
+    firsts = stored(labelled.where("group is not null").groupBy("group").agg(F.min("first").alias("first"), F.count("*").alias("size")), "groups")
+    # Fewer than LARGE groups can hold over a LARGE-th of all members each. Those go to every task, so none gets a whole large group.
+    large = F.col("size") * LARGE > members.count()
+    small, spread = firsts.where(~large).drop("size"), F.broadcast(firsts.where(large).drop("size"))
+    columns = ["fingerprint", "group", "first"]
+    alone = labelled.where("group is null").select("fingerprint", F.col("fingerprint").alias("group"), "first")
+    return (
+        alone.union(members.join(spread, "group").select(columns))
+        .union(members.join(spread, "group", "left_anti").join(small, "group").select(columns))
+    )
 
 
 def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:

@@ -35,7 +35,9 @@ def texts():
     return [*base, *near, base[0].upper(), base[1], None, "", " \t", "one", "zwei Wörter", long, long + " end"]
 
 
-def test_matches_all_pairs(spark, texts):
+@pytest.mark.parametrize("large", [0, simhash.LARGE])  # no group counts as large, or all do
+def test_matches_all_pairs(spark, texts, large, monkeypatch):
+    monkeypatch.setattr(simhash, "LARGE", large)
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint string").repartition(3)
     found = {r.doc_id: (r.fingerprint & (2**64 - 1), r.component_id) for r in simhash.near_duplicates(docs).collect()}
