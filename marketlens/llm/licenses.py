@@ -43,20 +43,44 @@ def _versioned(name: str, version: str) -> tuple[str, ...]:
     return f"{name} <<optional>>Version<</optional>> {version}", f"{name} v {version}", f"{name} v{version}"
 
 
+def _gnu(version: str) -> tuple[str, ...]:
+    notice = "GNU General Public License <<optional>>as published by the Free Software Foundation <<optional>>either<</optional>><</optional>>"
+    return f"{notice} version {version}", f"GNU General Public License v{version}", f"GNU GPL version {version}", f"GPL v{version}", f"GPLv{version}"
+
+
+_BSD_CONDITIONS = """
+    Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+    the following conditions are met: <<any 0-1>> Redistributions of source code must retain the above copyright
+    notice, this list of conditions and the following disclaimer. <<any 0-1>> Redistributions in binary form must
+    reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+    documentation and/or other materials provided with the distribution.
+"""
+
 #: Public license notices and texts as templates, by SPDX identifier; some have several wordings.
 TEMPLATES: dict[str, str | tuple[str, ...]] = {
-    "GPL-2.0": "GNU General Public License <<optional>>as published by the Free Software Foundation either<</optional>> version 2",
-    "GPL-3.0": "GNU General Public License <<optional>>as published by the Free Software Foundation either<</optional>> version 3",
+    "GPL-2.0": _gnu("2"),
+    "GPL-3.0": _gnu("3"),
     "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License"),
     "AGPL": "GNU Affero General Public License",
-    "Apache-2.0": "Apache License <<optional>>the<</optional>> Version 2.0",
+    "Apache-2.0": ("Apache License <<optional>>the<</optional>> <<optional>>Version<</optional>> 2.0", "Apache License v2", "Apache Software License 2.0"),
     **{f"CC-{t.replace(' ', '-')}-{v}": _creative_commons(t, v) for t in ("BY", "BY SA", "BY NC", "BY ND", "BY NC SA", "BY NC ND") for v in ("1.0", "2.0", "2.5", "3.0", "4.0")},
-    "CC0-1.0": ("CC0", "Creative Commons Zero"),
+    "CC0-1.0": (
+        "CC0",
+        "Creative Commons Zero",
+        "dedicated all copyright and related and neighboring rights to this <<any 1-3>> to the public domain worldwide",
+    ),
     "MPL-1.1": _versioned("Mozilla Public License", "1.1"),
     "MPL-2.0": _versioned("Mozilla Public License", "2.0"),
     "EPL-1.0": _versioned("Eclipse Public License", "1.0"),
     "EPL-2.0": _versioned("Eclipse Public License", "2.0"),
     "BSL-1.0": _versioned("Boost Software License", "1.0"),
+    "CDDL-1.0": "Common Development and Distribution License",
+    "EUPL-1.2": _versioned("European Union Public Licence", "1.2"),
+    "OFL-1.1": _versioned("SIL Open Font License", "1.1"),
+    "Zlib": """
+        Permission is granted to anyone to use this software for any purpose, including commercial applications, and to
+        alter it and redistribute it freely, subject to the following restrictions
+    """,
     "Artistic-2.0": _versioned("Artistic License", "2.0"),
     "Unlicense": "free and unencumbered software released into the public domain",
     "MIT": """
@@ -73,13 +97,18 @@ TEMPLATES: dict[str, str | tuple[str, ...]] = {
         or without fee is hereby granted, provided that the above copyright notice and this permission notice appear
         in all copies.
     """,
-    "BSD": """
-        Redistribution and use in source and binary forms, with or without modification, are permitted provided that
-        the following conditions are met: <<any 0-1>> Redistributions of source code must retain the above copyright
-        notice, this list of conditions and the following disclaimer. <<any 0-1>> Redistributions in binary form must
-        reproduce the above copyright notice, this list of conditions and the following disclaimer in the
-        documentation and/or other materials provided with the distribution.
-    """,
+    "BSD": _BSD_CONDITIONS,
+    "BSD-2-Clause": ("BSD 2 Clause", "Simplified BSD License"),
+    "BSD-3-Clause": (
+        "BSD 3 Clause",
+        "New BSD License",
+        "Modified BSD License",
+        _BSD_CONDITIONS
+        + """
+        <<any 0-1>> Neither the name of <<any 1-20>> may be used to endorse or promote products derived from this software
+        without specific prior written permission.
+        """,
+    ),
 }
 
 _TO_WORDS = bytes(b if chr(b) in "0123456789abcdefghijklmnopqrstuvwxyz" or b >= 0x80 else b + 32 if chr(b).isupper() else 32 for b in range(256))
@@ -178,12 +207,15 @@ class Automaton:
 def find_licenses(text: Column, phrases: dict[str, str] = PHRASES, templates: dict[str, str | tuple[str, ...]] = TEMPLATES) -> Column:
     """A struct of what a text says of licenses; null texts count as empty.
 
+    Each template's label also matches as an identifier in a source file's `SPDX-License-Identifier` line.
+
     n_words: its words; places: {label, start, end} of all phrases, by start; labels: those of matched
     templates, distinct and sorted; covered: the share of the text's words in matched wording, 0 to 1.
     """
     named = {f"phrase {label}": label for label in phrases}
     both = [*((f"phrase {label}", p) for label, p in phrases.items())]
     both += [(label, t) for label, wordings in templates.items() for t in ([wordings] if isinstance(wordings, str) else wordings)]
+    both += [(label, f"SPDX License Identifier {label}") for label in templates]
     automaton = Automaton(both)
     place = pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
     result = pa.struct([("n_words", pa.int64()), ("places", pa.list_(place)), ("labels", pa.list_(pa.string())), ("covered", pa.float64())])

@@ -41,6 +41,29 @@ def test_the_word_that_names_a_gnu_license_has_to_match(spark):
     assert labels_of(spark, texts) == [["LGPL"], ["LGPL"], ["AGPL"], []]
 
 
+def test_notices_short_names_and_identifiers(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+        1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+        """
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    texts = {
+        "Apache License 2.0": ["Apache-2.0"],
+        'Licensed under the Apache License, Version 2.0 (the "License")': ["Apache-2.0"],
+        "Apache License 1.1": [],
+        "GNU General Public License v3.0": ["GPL-3.0"],
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version": ["GPL-2.0"],
+        "the GNU General Public License as published by the Free Software Foundation, version 3": ["GPL-3.0"],
+        "BSD 3-Clause License": ["BSD-3-Clause"],
+        bsd: ["BSD"],
+        bsd + third: ["BSD", "BSD-3-Clause"],
+        bsd.replace("must retain", "may drop") + third: [],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+    }
+    assert labels_of(spark, list(texts)) == list(texts.values())
+
+
 def test_other_names_and_versions_of_licenses(spark):
     texts = ["Creative Commons Attribution 4.0 International License", "CC BY-SA 3.0", "Creative Commons Attribution-NonCommercial-NoDerivs 2.5", "Mozilla Public License, v. 2.0", "CC0 1.0"]
     assert labels_of(spark, texts) == [["CC-BY-4.0"], ["CC-BY-SA-3.0"], ["CC-BY-NC-ND-2.5"], ["MPL-2.0"], ["CC0-1.0"]]
