@@ -17,14 +17,18 @@ BAR_GROUP = T.StructType([T.StructField(f, T.DoubleType(), True) for f in BAR_FI
 def unpivot_bars(wide: DataFrame, id_columns: Sequence[str], tickers: Sequence[str] | None = None) -> DataFrame:
     """One row per (id columns, ticker) whose bar group is present.
 
-    `wide` has the id columns (such as fetch_id and datetime) and one struct column per
-    ticker with the six bar fields; a NULL struct means the download had no bar for that
-    ticker at that time. Runs as a single `unpivot` (a generator inside one stage).
+    `wide` has the id columns (such as fetch_id and datetime) and the tickers' groups of the six bar
+    fields: one struct column per ticker, or one map column from ticker to group, which suits
+    many downloads of different tickers. A NULL group means the download had no bar for that
+    ticker at that time. Either form runs as a generator inside one stage.
     """
     ids = list(id_columns)
     names = list(tickers) if tickers is not None else [c for c in wide.columns if c not in ids]
-    groups = wide.select(*ids, *[F.col(f"`{t}`").cast(BAR_GROUP).alias(t) for t in names])
-    long = groups.unpivot(ids, names, "symbol", "bar")
+    if len(names) == 1 and isinstance(wide.schema[names[0]].dataType, T.MapType):
+        long = wide.select(*ids, F.explode(F.col(f"`{names[0]}`").cast(T.MapType(T.StringType(), BAR_GROUP))).alias("symbol", "bar"))
+    else:
+        groups = wide.select(*ids, *[F.col(f"`{t}`").cast(BAR_GROUP).alias(t) for t in names])
+        long = groups.unpivot(ids, names, "symbol", "bar")
     return long.filter(F.col("bar").isNotNull()).select(*ids, "symbol", *[F.col(f"bar.{f}") for f in BAR_FIELDS])
 
 
