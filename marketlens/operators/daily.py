@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import as_utc, utc_date
-from marketlens.operators.keyed import first_per_key
 
 
 def daily_price_fact(facts: DataFrame, with_time: bool = False) -> DataFrame:
@@ -19,18 +18,13 @@ def daily_price_fact(facts: DataFrame, with_time: bool = False) -> DataFrame:
     """
     date = F.col("snapshot_date") if "snapshot_date" in facts.columns else utc_date("snapshot_ts")
     dated = facts.withColumn("price_date", date)
-    last = first_per_key(dated, ["asset_id", "price_date"], [F.col("snapshot_ts").desc()])
-    cols = [
-        F.col("asset_id").cast("long"),
-        "price_date",
-        "close_price",
-        "volume",
-        "volume_usd",
-        F.col("return_24h").alias("return_1d"),
-    ]
-    if with_time:
-        cols.append(F.col("snapshot_ts").alias("last_snapshot_ts"))
-    return last.select(*cols)
+    # Numbers by time need no sorting of the facts, and each task sends on one row per asset and date.
+    last = dated.groupBy(F.col("asset_id").cast("long").alias("asset_id"), "price_date").agg(
+        *[F.max_by(c, "snapshot_ts").alias(c) for c in ("close_price", "volume", "volume_usd")],
+        F.max_by("return_24h", "snapshot_ts").alias("return_1d"),
+        F.max("snapshot_ts").alias("last_snapshot_ts"),
+    )
+    return last if with_time else last.drop("last_snapshot_ts")
 
 
 def facts_as_of(facts: DataFrame, as_of: datetime) -> DataFrame:

@@ -68,12 +68,16 @@ def _ids(dim: DataFrame, asset_type: str) -> DataFrame:
 
 
 def crypto_fact_rows(
-    stage: DataFrame, dim: DataFrame, as_of: datetime, lookback: timedelta | None
+    stage: DataFrame, dim: DataFrame, as_of: datetime, lookback: timedelta | None, revisions: bool = False
 ) -> DataFrame:
-    """Fresh coin tickers as facts: price as close, coins traded as volume, percent as fraction."""
+    """Fresh coin tickers as facts: price as close, coins traded as volume, percent as fraction.
+
+    With `revisions`, all rows of a key are kept, for a caller that applies `newest_facts` itself.
+    """
     rows = fresh(stage, as_of, lookback).join(_ids(dim, "crypto"), "symbol")
-    best = first_per_key(rows, ["asset_id", "ingestion_time"], crypto_row_order())
-    return best.select(
+    if not revisions:
+        rows = first_per_key(rows, ["asset_id", "ingestion_time"], crypto_row_order())
+    return rows.select(
         F.col("asset_id").cast("long"),
         F.col("ingestion_time").alias("snapshot_ts"),
         F.col("price_usd").alias("close_price"),
@@ -88,12 +92,13 @@ def crypto_fact_rows(
 
 
 def stock_fact_rows(
-    stage: DataFrame, dim: DataFrame, as_of: datetime, lookback: timedelta | None
+    stage: DataFrame, dim: DataFrame, as_of: datetime, lookback: timedelta | None, revisions: bool = False
 ) -> DataFrame:
-    """Fresh stock bars as facts, keeping the latest-arrived revision of each bar."""
+    """Fresh stock bars as facts, keeping the latest-arrived revision of each bar, or all with `revisions`."""
     rows = fresh(stage, as_of, lookback).join(_ids(dim, "stock"), "symbol")
-    best = first_per_key(rows, ["asset_id", "datetime"], stock_row_order())
-    return best.select(
+    if not revisions:
+        rows = first_per_key(rows, ["asset_id", "datetime"], stock_row_order())
+    return rows.select(
         F.col("asset_id").cast("long"),
         F.col("datetime").alias("snapshot_ts"),
         "close_price",
@@ -118,6 +123,14 @@ def with_partitions(facts: DataFrame, buckets: int) -> DataFrame:
                               "asset_bucket": asset_bucket("asset_id", buckets)})
 
 
+def newest_facts(rows: DataFrame) -> DataFrame:
+    """One fact per (asset_id, snapshot_ts) of rows in stored form: the one that a single load of all their stage rows keeps.
+
+    The partition columns follow from the key. Naming them lets rows that are dealt out by partition stay where they are.
+    """
+    return first_per_key(rows, [*PARTITIONS, *KEY], stored_order())
+
+
 def merge_facts(existing: DataFrame, incoming: DataFrame, keep: str = "incoming") -> DataFrame:
     """Merges incoming facts into existing ones on (asset_id, snapshot_ts).
 

@@ -248,15 +248,17 @@ class Warehouse:
     def upsert_facts(self, incoming: DataFrame, keep: str = "incoming") -> list[tuple]:
         """Merges incoming stored-form facts into the (date, bucket) partitions they touch.
 
-        Returns the touched pairs.
+        `incoming` may hold several revisions of a fact. Returns the touched pairs.
         """
         rows = incoming.select(*facts.STORED)
         path = self.path("dwh", "intraday_price_fact")
         if not storage.exists(self.spark, path):
-            # First load: every partition is new, so nothing needs merging.
-            self._write_dated(rows, path, "snapshot_date", ["asset_id", "snapshot_ts"])
+            # First load: every partition is new, so nothing needs merging. Rows in ranges of the table's own order are
+            # moved and sorted once, both to choose among revisions and to be written; a large day takes several ranges.
+            ranges = rows.repartitionByRange(*facts.PARTITIONS, *facts.KEY)
+            self._write_sorted(facts.newest_facts(ranges), path, "snapshot_date", ["asset_id", "snapshot_ts"])
             return self._pairs(self.facts_stored(), "snapshot_date")
-        rows = rows.checkpoint(eager=True)
+        rows = facts.newest_facts(rows).checkpoint(eager=True)
         touched = self._pairs(rows, "snapshot_date")
         if not touched:
             return []
@@ -269,10 +271,11 @@ class Warehouse:
         # Rebalancing on the partition columns sends each (date, bucket) to one task, so
         # files stay few and large; adaptive execution splits an oversized partition (a
         # hot asset's day) across tasks and merges small ones. No sampling pass is needed.
-        keys = [date_col, "asset_bucket", *order]
+        self._write_sorted(df.hint("rebalance", date_col, "asset_bucket"), path, date_col, order)
+
+    def _write_sorted(self, df: DataFrame, path: str, date_col: str, order: list[str]) -> None:
         (
-            df.hint("rebalance", date_col, "asset_bucket")
-            .sortWithinPartitions(*keys)
+            df.sortWithinPartitions(date_col, "asset_bucket", *order)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(date_col, "asset_bucket")
@@ -369,8 +372,8 @@ class Warehouse:
 
     def _load_facts(self, dim: DataFrame, crypto: DataFrame, stock: DataFrame, as_of: datetime, lookback: timedelta | None, keep: str) -> None:
         incoming = self.with_partitions(
-            facts.crypto_fact_rows(crypto, dim, as_of, lookback).unionByName(
-                facts.stock_fact_rows(stock, dim, as_of, lookback)))
+            facts.crypto_fact_rows(crypto, dim, as_of, lookback, revisions=True).unionByName(
+                facts.stock_fact_rows(stock, dim, as_of, lookback, revisions=True)))
         self.refresh_daily(self.upsert_facts(incoming, keep))
 
     def refresh_served(self, as_of: datetime) -> None:
