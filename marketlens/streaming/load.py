@@ -62,24 +62,23 @@ class StreamingLoad:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         wh = self.wh
         load_id = f"{self.tag}-{batch_id:09d}"
-        batch = batch.persist()
-        try:
-            for feed in FEEDS:
-                rows = batch.filter(F.col("feed") == feed).select(f"{feed}.*")
-                wh.append_stage(feed, rows, self.load_time, load_id)
-        finally:
-            batch.unpersist()
+        # Not persisted: reading the landed files again costs less than a copy of the whole batch.
+        for feed in FEEDS:
+            rows = batch.filter(F.col("feed") == feed).select(f"{feed}.*")
+            wh.append_stage(feed, rows, self.load_time, load_id)
         stage_c = self.stage_load("crypto", load_id)
         stage_s = self.stage_load("stock", load_id)
-        dim = wh.upsert_dim(dimension.seen_assets(stage_c, stage_s), "newest")
+        seen = dimension.seen_assets(stage_c, stage_s).checkpoint(eager=True)
+        dim = wh.upsert_dim(seen, "newest")
         incoming = wh.with_partitions(
-            facts.crypto_fact_rows(stage_c, dim, self.as_of, None).unionByName(
-                facts.stock_fact_rows(stage_s, dim, self.as_of, None)))
+            facts.crypto_fact_rows(stage_c, dim, self.as_of, None, revisions=True).unionByName(
+                facts.stock_fact_rows(stage_s, dim, self.as_of, None, revisions=True)))
         touched = wh.upsert_facts(incoming, "newest")
         if self.keep_daily:
             wh.refresh_daily(touched)
         if self.alert_from is not None:
-            wh.refresh_alerts(touched, incoming, self.alert_from)
+            # The assets of the batch are known already; its facts need not be built again for them.
+            wh.refresh_alerts(touched, dim.join(seen, dimension.KEY, "left_semi"), self.alert_from)
         if self.track_latest:
             for feed, stage in (("crypto", stage_c), ("stock", stage_s)):
                 self.update_latest(feed, stage, batch_id)
@@ -108,7 +107,6 @@ class StreamingLoad:
     def update_latest(self, feed: str, stage: DataFrame, batch_id: int) -> None:
         prev = self.latest_version(feed, before=batch_id)
         candidates = prev.unionByName(stage.filter(F.col("ingestion_time") <= F.lit(self.as_of)))
-        candidates = candidates.checkpoint(eager=True)
         newest = candidates.agg(F.max("ingestion_time").alias("_newest"))
         # A single-row aggregate: broadcasting it has a fixed size.
         current = candidates.join(F.broadcast(newest), F.col("ingestion_time") == F.col("_newest")).drop(

@@ -2,11 +2,15 @@
 
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from marketlens.operators import facts
 from marketlens.operators.daily import daily_price_fact
 from marketlens.plans.warehouse import Warehouse
-from marketlens.schemas import STOCK_OHLCV, WAREHOUSE_ASSETS
+from marketlens.schemas import CRYPTO_TICKERS, STOCK_OHLCV, WAREHOUSE_ASSETS
 from marketlens.storage import new_root
+from marketlens.streaming.load import StreamingLoad
 
 NOON = datetime(2026, 11, 3, 12, tzinfo=timezone.utc)
 
@@ -42,3 +46,23 @@ def test_daily_closes_need_no_sorted_facts(spark):
     assert "Sort" not in daily._jdf.queryExecution().executedPlan().toString()
     got = {r.asset_id: (r.close_price, r.volume, r.volume_usd, str(r.return_1d)) for r in daily.collect()}
     assert got == {7: (None, 2.0, None, "nan"), 8: (3.0, 3.0, 3.0, "0.3")}
+
+
+def test_a_streamed_batch_is_not_copied(spark, tmp_path, monkeypatch):
+    wh = seeded(spark, "stream")
+    batch = bars(spark, *[(m, "AAA", "a", m, 1.0) for m in range(200)])
+    both = batch.select(F.lit("stock").alias("feed"), F.lit(None).cast(CRYPTO_TICKERS).alias("crypto"), F.struct(*batch.columns).alias("stock"))
+    copied, frame = [], type(both)
+    checkpoint = frame.checkpoint
+
+    def noted(self: DataFrame, *args, **options):
+        out = checkpoint(self, *args, **options)
+        copied.append(out.count())
+        return out
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    load = StreamingLoad(wh, str(tmp_path), track_latest=True, alert_from=0.05)
+    load.process(both, 0)
+    assert copied and max(copied) <= wh.dim().count()
+    assert [(r.symbol, r.datetime.astimezone(timezone.utc)) for r in load.latest_version("stock").collect()] == [("AAA", NOON + timedelta(minutes=199))]
+    assert [(r.asset_id, r.snapshots) for r in wh.alerts().collect()] == [(7, 200)]
