@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.keyed import first_per_key, number_rows
+from marketlens.operators.keyed import broadcast_if_small, first_per_key, number_rows
 
 KEY = ["asset_type", "symbol"]
 PRIVATE = ["_name_ingestion_time", "_name_rank", "_name_coin_id", "_name_datetime"]
@@ -56,7 +56,11 @@ def seen_assets(stage_crypto: DataFrame | None, stage_stock: DataFrame | None) -
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return first_per_key(rows, KEY, name_order())
+    # Only the newest arrivals of an asset can name it. Finding their time first leaves few rows to sort.
+    newest = rows.groupBy(*KEY).agg(F.max("_name_ingestion_time").alias("_newest"))
+    newest = broadcast_if_small(newest.withColumnsRenamed({c: f"_of_{c}" for c in KEY}))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in KEY] + [F.col("_name_ingestion_time").eqNullSafe(F.col("_newest"))]
+    return first_per_key(rows.join(newest, same, "left_semi"), KEY, name_order())
 
 
 def with_private_columns(dim: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators import facts
+from marketlens.operators import dimension, facts
 from marketlens.operators.daily import daily_price_fact
 from marketlens.plans.warehouse import Warehouse
 from marketlens.schemas import CRYPTO_TICKERS, STOCK_OHLCV, WAREHOUSE_ASSETS
@@ -48,6 +48,15 @@ def test_daily_closes_need_no_sorted_facts(spark):
     assert got == {7: (None, 2.0, None, "nan"), 8: (3.0, 3.0, 3.0, "0.3")}
 
 
+def test_only_newest_arrivals_are_compared_for_names(spark, monkeypatch):
+    compared, first = [], dimension.first_per_key
+    monkeypatch.setattr(dimension, "first_per_key", lambda df, *a: (compared.append(df.count()), first(df, *a))[1])
+    stock = bars(spark, *[(m, "AAA", f"old {m}", 0, 1.0) for m in range(50)], (60, "AAA", "z", 5, 1.0), (60, "AAA", "a", 0, 1.0), (3, "BBB", "b", 0, 1.0))
+    seen = dimension.seen_assets(None, stock)
+    assert {(r.symbol, r.name) for r in seen.collect()} == {("AAA", "z"), ("BBB", "b")}
+    assert compared == [3]
+
+
 def test_a_streamed_batch_is_not_copied(spark, tmp_path, monkeypatch):
     wh = seeded(spark, "stream")
     batch = bars(spark, *[(m, "AAA", "a", m, 1.0) for m in range(200)])
